@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagelake.functions.text import classify, extract_reason, summarize
-from voyagelake.operators import joins, rollups, silver
+from voyagelake.functions.embedding import embed
+from voyagelake.operators import joins, rollups, search, silver
 from voyagelake.plans import enrichment, gold
 from voyagelake.session import tune
 from voyagelake.sources import loads
@@ -264,3 +265,55 @@ def filter_upcoming(spark: SparkSession, root: str, as_of: dt.datetime | str | N
 
 def training_view(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     return gold.training_data(delay_features(spark, root, as_of))
+
+
+# ---------------------------------------------------------------- search
+
+SEARCH_K = 10
+
+
+def top_k_similar(spark: SparkSession, root: str, vec_id: int = 0, k: int = SEARCH_K) -> DataFrame:
+    """The ``k`` stored vectors of the shared embeddings table closest to one of them."""
+    vectors = _landing(spark, root).table("embeddings").select("vec_id", "embedding")
+    query = search.vector_of(vectors, "vec_id", vec_id, "embedding")
+    return search.top_k_similar(vectors, query, k)
+
+
+def embed_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each search request's text embedded like the notices."""
+    requests = _landing(spark, root).search_requests().select("request_id", "query_text")
+    return embed(requests, "query_text", "query_embedding").select("request_id", "query_embedding")
+
+
+def query_vector(spark: SparkSession, text: str | None) -> list[float] | None:
+    """The embedding of one bound query string (a one-row job)."""
+    one = spark.createDataFrame([(text,)], "query_text string")
+    row = embed(one, "query_text", "v").select("v").collect()[0][0]
+    return None if row is None else [float(x) for x in row]
+
+
+def semantic_search(spark: SparkSession, root: str, query_text: str, k: int = SEARCH_K) -> DataFrame:
+    """The ``k`` enriched notices most similar to ``query_text``."""
+    landing = _landing(spark, root)
+    notices = bronze_notices(landing)
+    vectors = enrichment.embed_notices(notices)
+    enriched = enrichment.enrich_notices(notices)
+    pairs = joins.join_embeddings_notices(vectors, enriched)
+    scored = search.with_similarity(pairs, "embedding_vector", query_vector(spark, query_text))
+    return search.top_k(scored, "similarity", "doc_id", k).select(
+        "doc_id", "port_code", "issued_at", "notice_summary", "delay_category", "similarity"
+    )
+
+
+def search_requests_batch(spark: SparkSession, root: str, k: int = SEARCH_K) -> DataFrame:
+    """Exact top ``k`` notices for every stored search request."""
+    landing = _landing(spark, root)
+    docs = enrichment.embed_notices(bronze_notices(landing))
+    return search.search_many(spark, embed_text(spark, root), docs, k)
+
+
+def semantic_search_approx(spark: SparkSession, root: str, k: int = SEARCH_K) -> DataFrame:
+    """Approximate top ``k`` notices for every request via a k-means inverted file."""
+    landing = _landing(spark, root)
+    docs = enrichment.embed_notices(bronze_notices(landing))
+    return search.search_many_approx(spark, embed_text(spark, root), docs, k)
