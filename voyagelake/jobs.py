@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from voyagelake.functions.text import classify, extract_reason, summarize
 from voyagelake.functions.embedding import embed
 from voyagelake.operators import joins, rollups, search, silver
-from voyagelake.plans import enrichment, gold
-from voyagelake.session import tune
+from voyagelake.functions.vectors import probability_of
+from voyagelake.plans import enrichment, gold, model
+from voyagelake.session import tune, workspace
 from voyagelake.sources import loads
 from voyagelake.sources.landing import LandingArea
 
@@ -317,3 +318,66 @@ def semantic_search_approx(spark: SparkSession, root: str, k: int = SEARCH_K) ->
     landing = _landing(spark, root)
     docs = enrichment.embed_notices(bronze_notices(landing))
     return search.search_many_approx(spark, embed_text(spark, root), docs, k)
+
+
+# ---------------------------------------------------------------- delay model
+
+MODEL_NAME = "delay_model"
+
+
+def model_path(spark: SparkSession) -> str:
+    return workspace(spark, f"models/{MODEL_NAME}")
+
+
+def train_delay_model(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Fit the delay classifier, store it under its name and report the rows used."""
+    result = model.train(training_view(spark, root, as_of))
+    model.save(result.model, model_path(spark))
+    return spark.createDataFrame(
+        [(result.training_rows, result.delayed_rows)], "training_rows bigint, delayed_rows bigint"
+    )
+
+
+def stored_model(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None):
+    """The stored delay model, trained first when none is stored yet."""
+    path = model_path(spark)
+    try:
+        return model.load(path)
+    except Exception:
+        train_delay_model(spark, root, as_of)
+        return model.load(path)
+
+
+def predict_delay(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Predicted class and class probabilities for every voyage's features."""
+    scored = model.predict(stored_model(spark, root, as_of), delay_features(spark, root, as_of))
+    return scored.select("voyage_id", "predicted_is_delayed", "probability")
+
+
+def upcoming_by_probability(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Voyages still to arrive, most likely delay first."""
+    scored = model.predict(stored_model(spark, root, as_of), filter_upcoming(spark, root, as_of))
+    return scored.select(
+        "voyage_id",
+        "predicted_is_delayed",
+        probability_of(F.col("probability"), "1").alias("delay_probability"),
+    ).orderBy(F.col("delay_probability").desc_nulls_last())
+
+
+def evaluate_delay_model(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Held-out AUC of the classifier, with route averages from training voyages only."""
+    landing = _landing(spark, root)
+    schedules = silver_schedules(landing).withColumn("_held_out", model.holdout_flag())
+    train_routes = rollups.delay_by_route(schedules.where(~F.col("_held_out")))
+    features = gold.delay_features(
+        schedules, silver_weather(landing), bronze_notices(landing), as_of, routes=train_routes
+    ).withColumn("_held_out", model.holdout_flag())
+    features = features.persist()
+    try:
+        fitted = model.train(features.where(~F.col("_held_out"))).model
+        test = features.where(F.col("_held_out"))
+        test_rows = test.count()
+        value = model.auc(model.predict(fitted, test))
+    finally:
+        features.unpersist()
+    return spark.createDataFrame([(test_rows, value)], "test_rows bigint, auc double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution: runtime broadcast of small rollups (size measured after
@@ -26,12 +28,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep lake tables, stream checkpoints and models under it so that the
-    state survives the loss of any executor. Raises when it is not set.
+    state survives the loss of any executor. On a cluster it must be set;
+    only a single-machine ``local`` session without one gets a fresh folder.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running lake jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running lake jobs"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="voyagelake-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
+
+
+def workspace(spark: SparkSession, name: str) -> str:
+    """A named folder for lake state (tables, models, stream progress) under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/voyagelake/{name}"
