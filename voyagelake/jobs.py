@@ -9,6 +9,7 @@ session's checkpoint folder (see :mod:`voyagelake.session`).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from voyagelake.functions.text import classify, extract_reason, summarize
 from voyagelake.functions.embedding import embed
 from voyagelake.operators import joins, rollups, search, silver
 from voyagelake.functions.vectors import probability_of
-from voyagelake.plans import enrichment, gold, model
+from voyagelake.plans import enrichment, gold, medallion, model
 from voyagelake.session import tune, workspace
 from voyagelake.sources import loads
+from voyagelake.sources.lake import Lake
 from voyagelake.sources.landing import LandingArea
 
 ALL_SOURCES = ["ais", "weather", "schedules", "port_notices", "media"]
@@ -381,3 +383,25 @@ def evaluate_delay_model(spark: SparkSession, root: str, as_of: dt.datetime | st
     finally:
         features.unpersist()
     return spark.createDataFrame([(test_rows, value)], "test_rows bigint, auc double")
+
+
+# ---------------------------------------------------------------- whole-lake runs
+
+def lake_for(spark: SparkSession, root: str) -> Lake:
+    """The lake built from one landing area, kept under the checkpoint folder."""
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return Lake(spark, workspace(spark, f"lakes/{digest}"))
+
+
+def silver_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Load new landed files, rebuild Silver in order and report row counts per step."""
+    landing = _landing(spark, root)
+    lake = lake_for(spark, root)
+    lake.create_layers()
+    medallion.load_new_files(lake, landing, ["ais", "schedules", "weather"])
+    return medallion.build_silver(lake)
+
+
+def medallion_refresh(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Run the whole lake from landed files to Gold; row count of every written table."""
+    return medallion.refresh(lake_for(spark, root), _landing(spark, root), as_of)
