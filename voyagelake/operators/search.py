@@ -39,8 +39,8 @@ from voyagelake.functions.vectors import cosine
 cloudpickle.register_pickle_by_value(voyagelake)
 
 # Upper bound on query vectors broadcast to the executors at once
-# (10,000 x 768 float32 values is about 30 MB).
-MAX_QUERIES_PER_BROADCAST = 10_000
+# (5,000 x 768 doubles is about 30 MB).
+MAX_QUERIES_PER_BROADCAST = 5_000
 
 # Share of inverted-file clusters each query probes in approximate search.
 PROBE_FRACTION = 0.5
@@ -226,7 +226,7 @@ def search_many(
         if not rows:
             continue
         ids = np.array([r[0] for r in rows], dtype=np.int64)
-        mat = np.array([r[1] for r in rows], dtype=np.float32)
+        mat = np.array([r[1] for r in rows], dtype=np.float64)
         chunk = spark.sparkContext.broadcast((ids, mat))
         parts.append(doc_side.mapInPandas(_scorer(chunk, k), _PARTIAL_SCHEMA))
     partials = parts[0]
