@@ -43,6 +43,20 @@ def data_files_only(lines: DataFrame, source: str) -> DataFrame:
     return lines.where(F.col("source_file").endswith(extension_of(source)))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a line table over all cores when its scan yields fewer splits.
+
+    Parsing dominates the loads, so a landing table packed into one or two
+    Parquet row groups would leave most cores idle. A round-robin
+    redistribution of the raw lines costs one shuffle of text and is done
+    only then; a landing area of many files is left as read.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 @dataclass(frozen=True)
 class LandingArea:
     """Line tables of the five sources (plus search requests) under one root path."""
@@ -55,7 +69,7 @@ class LandingArea:
 
     def lines(self, source: str) -> DataFrame:
         """All landed lines of ``source``, stray files included."""
-        return self.spark.read.parquet(self.table_path(SOURCES[source][0]))
+        return spread(self.spark.read.parquet(self.table_path(SOURCES[source][0])))
 
     def search_requests(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path("search_requests"))

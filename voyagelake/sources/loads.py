@@ -2,8 +2,8 @@
 
 Each load takes a line table (see :mod:`voyagelake.sources.landing`), skips
 stray files by name, parses every line once and returns accepted records in
-the Bronze shape. :func:`load_with_rejects` returns accepted records and the
-refused units together so a writer can split them without parsing twice.
+the Bronze shape. :func:`candidates` returns accepted records and refused
+units together so a writer can split them without parsing twice.
 
 The loads are narrow transformations: no shuffle, one pass over the lines,
 and they scale with the number of input files and partitions.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from voyagelake.functions.parsing import DOUBLE, LONG, STRING, TIMESTAMP
 from voyagelake.schemas import SCHEDULE_COLUMNS
 from voyagelake.sources.landing import SOURCES, data_files_only
-from voyagelake.sources.records import csv_records, json_records, typed_json_columns
+from voyagelake.sources.records import csv_records, json_records, typed_from_texts
 
 # Keys of each JSON source and the type every present value must cast to.
 AIS_FIELDS = [
@@ -74,9 +74,7 @@ def candidates(lines: DataFrame, source: str) -> DataFrame:
     records = json_records(data, fields)
     if source in RAW_PAYLOAD_SOURCES:
         return records.select(*KEY_COLUMNS, "landed_at", F.col("payload").alias("raw_payload"), "reason")
-    return records.select(
-        *KEY_COLUMNS, "landed_at", *typed_json_columns(F.col("payload"), fields), "reason"
-    )
+    return records.select(*KEY_COLUMNS, "landed_at", *typed_from_texts(fields), "reason")
 
 
 def bronze_columns(source: str) -> list[str]:

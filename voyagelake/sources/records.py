@@ -23,6 +23,7 @@ from voyagelake.functions.parsing import (
     Parsed,
     any_invalid,
     json_field,
+    json_text,
     parse_text,
 )
 
@@ -50,8 +51,17 @@ def json_elements(lines: DataFrame) -> DataFrame:
     is refused as ``not_object``.
     """
     raw = F.col("raw_line")
-    parsed = F.try_parse_json(raw)
-    first = _first_char(raw)
+    # Parse each line once in a projection: generator arguments are not
+    # de-duplicated, so referring to the parse there would repeat it.
+    staged = lines.where(~_blank(raw)).select(
+        "source_file",
+        "line_no",
+        "landed_at",
+        F.try_parse_json(raw).alias("_parsed"),
+        _first_char(raw).alias("_first"),
+    )
+    parsed = F.col("_parsed")
+    first = F.col("_first")
     array_items = F.try_variant_get(parsed, "$", "array<variant>")
 
     def item(element_no: Column, payload: Column, reason: Column) -> Column:
@@ -80,10 +90,7 @@ def json_elements(lines: DataFrame) -> DataFrame:
         )
         .otherwise(F.array(item(F.lit(None), no_variant, F.lit(NOT_OBJECT))))
     )
-    return (
-        lines.where(~_blank(raw))
-        .select("source_file", "line_no", "landed_at", F.inline(items))
-    )
+    return staged.select("source_file", "line_no", "landed_at", F.inline(items))
 
 
 def json_records(lines: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
@@ -93,12 +100,16 @@ def json_records(lines: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFra
     type; absent keys and JSON nulls are fine.
     """
     elements = json_elements(lines)
-    parsed = [json_field(F.col("payload"), key, kind) for key, kind in fields]
+    # Each key's text is extracted once; validity and typed value reuse it.
+    texts = elements.select(
+        "*", *[json_text(F.col("payload"), key).alias(f"_text_{key}") for key, _ in fields]
+    )
+    parsed = [parse_text(F.col(f"_text_{key}"), kind) for key, kind in fields]
     reason = F.coalesce(
         F.col("reason"),
         F.when(any_invalid(parsed), F.lit(BAD_VALUE)),
     )
-    return elements.withColumn("reason", reason)
+    return texts.withColumn("reason", reason)
 
 
 def typed_json_columns(payload: Column, fields: Sequence[tuple[str, str]]) -> list[Column]:
@@ -106,6 +117,11 @@ def typed_json_columns(payload: Column, fields: Sequence[tuple[str, str]]) -> li
     return [json_field(payload, key, kind).value.alias(key) for key, kind in fields]
 
 
+def typed_from_texts(fields: Sequence[tuple[str, str]]) -> list[Column]:
+    """Typed columns from the per-key texts that :func:`json_records` extracted."""
+    return [parse_text(F.col(f"_text_{key}"), kind).value.alias(key) for key, kind in fields]
+
+
 # A CSV field: double-quoted (a doubled quote inside is one quote) or unquoted.
 # Each match starts with its separator, so lines are prefixed with a comma.
 _CSV_FIELD_RE = r',("(?:[^"]|"")*"|[^,]*)'
