@@ -38,6 +38,30 @@ from voyagelake.functions.vectors import cosine
 # steps work without installing the package on every executor.
 cloudpickle.register_pickle_by_value(voyagelake)
 
+# Exact top 10 of the shared embeddings table against the vector of vec_id 0,
+# as plain SQL over a view named ``embeddings`` (cosine in double precision;
+# null for null, zero-length or mismatched vectors; nulls last, ties by id).
+TOP_K_SIMILAR_SQL = """
+WITH q AS (
+    SELECT CAST(embedding AS DOUBLE[]) AS qv FROM embeddings WHERE vec_id = 0 LIMIT 1
+),
+scored AS (
+    SELECT e.vec_id,
+           CASE
+               WHEN q.qv IS NULL OR e.embedding IS NULL OR len(e.embedding) <> len(q.qv) THEN NULL
+               WHEN list_dot_product(CAST(e.embedding AS DOUBLE[]), CAST(e.embedding AS DOUBLE[])) = 0
+                 OR list_dot_product(q.qv, q.qv) = 0 THEN NULL
+               ELSE list_dot_product(CAST(e.embedding AS DOUBLE[]), q.qv)
+                    / (sqrt(list_dot_product(CAST(e.embedding AS DOUBLE[]), CAST(e.embedding AS DOUBLE[])))
+                       * sqrt(list_dot_product(q.qv, q.qv)))
+           END AS similarity
+    FROM embeddings e LEFT JOIN q ON TRUE
+)
+SELECT vec_id, similarity FROM scored
+ORDER BY similarity DESC NULLS LAST, vec_id ASC
+LIMIT 10
+"""
+
 # Upper bound on query vectors broadcast to the executors at once
 # (5,000 x 768 doubles is about 30 MB).
 MAX_QUERIES_PER_BROADCAST = 5_000
