@@ -183,7 +183,7 @@ def join_notices(spark: SparkSession, root: str) -> DataFrame:
     )
     return joins.join_notices(
         schedules, notices, ["doc_id", "delay_category", "extracted_delay_reason"]
-    )
+    ).select("voyage_id", "destination_port", "doc_id", "delay_category", "extracted_delay_reason")
 
 
 # ---------------------------------------------------------------- enrichment

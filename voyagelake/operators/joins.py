@@ -35,38 +35,49 @@ def join_route_history(schedules: DataFrame, routes: DataFrame) -> DataFrame:
     return schedules.join(routes, ["origin_port", "destination_port"], "left")
 
 
+def _port_key(port: Column) -> Column:
+    """A never-null join key that keeps a null port apart from every real code."""
+    return F.struct(port.isNull().alias("missing"), F.coalesce(port, F.lit("")).alias("code"))
+
+
 def join_notices(
     voyages: DataFrame,
     notices: DataFrame,
     notice_columns: list[str],
-    has_notice: Column | None = None,
+    voyage_ports: DataFrame | None = None,
 ) -> DataFrame:
     """Every voyage paired with every notice of its destination port.
 
-    Written as an inner equi-join plus the voyages whose port has no notice
-    (one row each, notice columns null) - the same rows as a left outer join.
-    The inner form lets adaptive execution split a hot port on either side:
-    a hub with a third of all voyages, or a port with a third of all notices,
-    is cut into several tasks instead of one.
-
-    ``has_notice`` is an optional column of ``voyages`` that is true exactly
-    when the destination port has a notice (for example a non-null notice
-    count); without it the unmatched voyages are found with an anti join
-    against the distinct notice ports.
+    Gives the rows of a left outer join (a voyage whose port has no notice,
+    or whose port is null, gets one row with null notice columns) as a
+    single inner equi-join: the notice side is extended with one null-notice
+    row for each voyage port that has no notice. The voyage side is read
+    once, and the inner form lets adaptive execution split a hot port on
+    either side - a hub with a third of all voyages, or a port with a third
+    of all notices, becomes several tasks instead of one.
+
+    ``voyage_ports`` is any frame with the voyages' ``destination_port``
+    column (for example the schedules alone), used to find ports without a
+    notice; by default it is taken from ``voyages``.
     """
-    n = notices.select(F.col("port_code").alias("_port_code"), *notice_columns)
-    on = F.col("destination_port") == F.col("_port_code")
-    matched = voyages.join(n, on, "inner").drop("_port_code")
-    if has_notice is None:
-        ports = n.select("_port_code").where(F.col("_port_code").isNotNull()).distinct()
-        unmatched = voyages.join(ports, on, "left_anti")
-    else:
-        unmatched = voyages.where(~F.coalesce(has_notice, F.lit(False)))
+    key = "_port_key"
+    real = notices.where(F.col("port_code").isNotNull()).select(
+        _port_key(F.col("port_code")).alias(key), *notice_columns
+    )
+    ports = (voyage_ports if voyage_ports is not None else voyages).select(
+        _port_key(F.col("destination_port")).alias(key)
+    ).distinct()
+    without_notice = ports.join(real.select(key).distinct(), key, "left_anti")
     types = dict(notices.dtypes)
-    unmatched = unmatched.select(
-        *voyages.columns, *[F.lit(None).cast(types[c]).alias(c) for c in notice_columns]
+    placeholders = without_notice.select(
+        key, *[F.lit(None).cast(types[c]).alias(c) for c in notice_columns]
+    )
+    right = real.unionByName(placeholders)
+    return (
+        voyages.withColumn(key, _port_key(F.col("destination_port")))
+        .join(right, key, "inner")
+        .drop(key)
     )
-    return matched.unionByName(unmatched)
 
 
 def join_embeddings_notices(embeddings: DataFrame, enriched: DataFrame) -> DataFrame:

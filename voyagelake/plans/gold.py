@@ -72,7 +72,7 @@ def delay_analysis(
         scored,
         enriched.select("port_code", *NOTICE_COLUMNS),
         NOTICE_COLUMNS,
-        has_notice=F.col("port_queue_depth").isNotNull(),
+        voyage_ports=schedules.select("destination_port"),
     )
     return fanned.select(
         "voyage_id",
