@@ -405,3 +405,22 @@ def silver_row_audit(spark: SparkSession, root: str) -> DataFrame:
 def medallion_refresh(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Run the whole lake from landed files to Gold; row count of every written table."""
     return medallion.refresh(lake_for(spark, root), _landing(spark, root), as_of)
+
+
+# ---------------------------------------------------------------- catalog reports
+
+def media_catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes of inspection media per file type."""
+    return rollups.media_by_type(loads.load_media(_landing(spark, root).lines("media")))
+
+
+def latest_notice_revision(spark: SparkSession, root: str) -> DataFrame:
+    """The last landed version of every notice id, with how many versions landed."""
+    lines = _landing(spark, root).lines("port_notices")
+    cands = loads.candidates(lines, "port_notices").where(F.col("reason").isNull())
+    return rollups.latest_by_key(
+        cands,
+        "doc_id",
+        ["landed_at", "source_file", "line_no", "element_no"],
+        ["doc_id", "port_code", "issued_at", "doc_text", "landed_at"],
+    )

@@ -43,3 +43,32 @@ def delay_by_route(schedules: DataFrame) -> DataFrame:
     return schedules.groupBy("origin_port", "destination_port").agg(
         F.avg("delay_hours").alias("route_historical_delay_avg")
     )
+
+
+def media_by_type(media: DataFrame) -> DataFrame:
+    """Per exact file type: files, files of known size, total and largest known size.
+
+    Negative sizes mean "unknown" and are left out of the byte totals.
+    """
+    known = F.col("size_bytes") >= 0
+    return media.groupBy("file_type").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(known).alias("known_size_files"),
+        F.sum(F.when(known, F.col("size_bytes"))).alias("total_bytes"),
+        F.max(F.when(known, F.col("size_bytes"))).alias("max_bytes"),
+    )
+
+
+def latest_by_key(records: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
+    """One row per non-null ``key``: the record that is greatest in ``order``.
+
+    A ``max_by`` aggregate, combined map-side, so a key re-sent many times
+    never gathers all its versions in one task.
+    """
+    latest = F.max_by(F.struct(*columns), F.struct(*order))
+    return (
+        records.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("versions"), latest.alias("_latest"))
+        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in columns if c != key], "versions")
+    )

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 
 import voyagelake
 from voyagelake.functions.vectors import cosine
@@ -294,10 +294,16 @@ def search_many_approx(
     n_probe = probes or max(1, math.ceil(n_clusters * PROBE_FRACTION))
     if n_clusters <= 1 or n_probe >= n_clusters:
         return search_many(spark, queries, docs, k, query_vector_col, doc_vector_col)
-    vec = usable.withColumn("features", array_to_vector(F.col("dv")))
-    model = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
-                   predictionCol="cluster", maxIter=20).fit(vec)
-    assigned = model.transform(vec).select("doc_id", "dv", "cluster")
+    # k-means passes over its input once per iteration: compute the vectors once.
+    vec = usable.withColumn("features", array_to_vector(F.col("dv"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
+                       predictionCol="cluster", maxIter=20).fit(vec)
+    finally:
+        vec.unpersist()
+    assigned = model.transform(usable.withColumn("features", array_to_vector(F.col("dv")))).select(
+        "doc_id", "dv", "cluster"
+    )
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     c_norm = np.linalg.norm(centers, axis=1)
     c_unit = np.divide(centers, c_norm[:, None], out=np.zeros_like(centers), where=c_norm[:, None] > 0)
