@@ -19,3 +19,15 @@ def test_top_k_similar_matches_sql(spark, test_data_dir, scale):
     assert [g[0] for g in got] == [w[0] for w in want]
     for (_, s), (_, t) in zip(got, want):
         assert s == pytest.approx(t, abs=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_notices_by_port_matches_sql(spark, test_data_dir, scale):
+    from voyagelake.operators.rollups import NOTICES_BY_PORT_SQL
+
+    root = os.path.join(test_data_dir, scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW notice_lines AS SELECT * FROM read_parquet('{root}/notice_lines.parquet')")
+    want = sorted(con.execute(NOTICES_BY_PORT_SQL).fetchall(), key=str)
+    got = sorted((tuple(r) for r in jobs.notices_by_port(spark, root).collect()), key=str)
+    assert got == want

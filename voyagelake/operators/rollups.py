@@ -33,6 +33,41 @@ def ais_by_vessel(ais: DataFrame) -> DataFrame:
     )
 
 
+# Notice count per exact port code, restated in plain SQL over a view named
+# ``notice_lines``: the load's file, line, array and issued_at rules, then the
+# count. Used to check the Spark load and rollup with an independent engine.
+NOTICES_BY_PORT_SQL = r"""
+WITH lines AS (
+    SELECT source_file, line_no, raw_line
+    FROM notice_lines
+    WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+),
+parsed AS (
+    SELECT source_file, line_no, raw_line::JSON AS j
+    FROM lines WHERE json_valid(raw_line)
+),
+elements AS (
+    SELECT j AS e FROM parsed WHERE json_type(j) = 'OBJECT'
+    UNION ALL
+    SELECT unnest(json_extract(j, '$[*]')) AS e FROM parsed WHERE json_type(j) = 'ARRAY'
+),
+records AS (
+    SELECT json_extract_string(e, '$.port_code') AS port_code,
+           json_extract_string(e, '$.issued_at') AS issued_at
+    FROM elements WHERE json_type(e) = 'OBJECT'
+),
+accepted AS (
+    SELECT port_code FROM records
+    WHERE issued_at IS NULL
+       OR (regexp_matches(issued_at, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$')
+           AND try_strptime(regexp_extract(issued_at, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})', 1) || ' ' ||
+                            regexp_extract(issued_at, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})', 2),
+                            '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+)
+SELECT port_code, count(*) AS port_queue_depth FROM accepted GROUP BY port_code
+"""
+
+
 def notices_by_port(notices: DataFrame) -> DataFrame:
     """``port_code, port_queue_depth``: all notices ever issued per exact port code."""
     return notices.groupBy("port_code").agg(F.count(F.lit(1)).alias("port_queue_depth"))
