@@ -31,3 +31,19 @@ def test_notices_by_port_matches_sql(spark, test_data_dir, scale):
     want = sorted(con.execute(NOTICES_BY_PORT_SQL).fetchall(), key=str)
     got = sorted((tuple(r) for r in jobs.notices_by_port(spark, root).collect()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_delay_by_route_matches_sql(spark, test_data_dir, scale):
+    from voyagelake.operators.rollups import DELAY_BY_ROUTE_SQL
+
+    root = os.path.join(test_data_dir, scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW schedule_lines AS SELECT * FROM read_parquet('{root}/schedule_lines.parquet')")
+
+    def norm(r):
+        return (r[0], r[1], None if r[2] is None else round(r[2], 9))
+
+    want = sorted((norm(r) for r in con.execute(DELAY_BY_ROUTE_SQL).fetchall()), key=str)
+    got = sorted((norm(tuple(r)) for r in jobs.delay_by_route(spark, root).collect()), key=str)
+    assert got == want

@@ -73,6 +73,50 @@ def notices_by_port(notices: DataFrame) -> DataFrame:
     return notices.groupBy("port_code").agg(F.count(F.lit(1)).alias("port_queue_depth"))
 
 
+# Mean delay per directed route, restated in plain SQL over a view named
+# ``schedule_lines``: the CSV field, null and timestamp rules of the schedule
+# load, hour boundaries crossed as the delay, then the route mean.
+DELAY_BY_ROUTE_SQL = r"""
+WITH lines AS (
+    SELECT raw_line
+    FROM schedule_lines
+    WHERE suffix(source_file, '.csv') AND line_no <> 1 AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+),
+tokens AS (
+    SELECT regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS t FROM lines
+),
+fields AS (
+    SELECT list_transform(t, lambda x: CASE
+               WHEN regexp_matches(x, '^"(?s:.*)"$') THEN replace(x[2:len(x) - 1], '""', '"')
+               ELSE x END) AS f
+    FROM tokens WHERE len(t) = 6
+),
+typed AS (
+    SELECT nullif(nullif(f[3], ''), 'NULL') AS origin_port,
+           nullif(nullif(f[4], ''), 'NULL') AS destination_port,
+           nullif(nullif(f[5], ''), 'NULL') AS est,
+           nullif(nullif(f[6], ''), 'NULL') AS act
+    FROM fields
+),
+valid AS (
+    SELECT origin_port, destination_port,
+           CASE WHEN est IS NULL THEN NULL
+                WHEN regexp_matches(est, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                THEN try_strptime(replace(substr(est, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS est_ts,
+           CASE WHEN act IS NULL THEN NULL
+                WHEN regexp_matches(act, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                THEN try_strptime(replace(substr(act, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS act_ts,
+           est, act
+    FROM typed
+)
+SELECT origin_port, destination_port,
+       avg(date_diff('hour', date_trunc('hour', est_ts), date_trunc('hour', act_ts))) AS route_historical_delay_avg
+FROM valid
+WHERE (est IS NULL OR est_ts IS NOT NULL) AND (act IS NULL OR act_ts IS NOT NULL)
+GROUP BY origin_port, destination_port
+"""
+
+
 def delay_by_route(schedules: DataFrame) -> DataFrame:
     """``origin_port, destination_port, route_historical_delay_avg`` over known delays."""
     return schedules.groupBy("origin_port", "destination_port").agg(
