@@ -47,3 +47,19 @@ def test_delay_by_route_matches_sql(spark, test_data_dir, scale):
     want = sorted((norm(r) for r in con.execute(DELAY_BY_ROUTE_SQL).fetchall()), key=str)
     got = sorted((norm(tuple(r)) for r in jobs.delay_by_route(spark, root).collect()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_weather_by_voyage_matches_sql(spark, test_data_dir, scale):
+    from voyagelake.operators.rollups import WEATHER_BY_VOYAGE_SQL
+
+    root = os.path.join(test_data_dir, scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW weather_lines AS SELECT * FROM read_parquet('{root}/weather_lines.parquet')")
+
+    def norm(r):
+        return tuple(None if x is None else round(x, 9) if isinstance(x, float) else x for x in r)
+
+    want = sorted((norm(r) for r in con.execute(WEATHER_BY_VOYAGE_SQL).fetchall()), key=str)
+    got = sorted((norm(tuple(r)) for r in jobs.weather_by_voyage(spark, root).collect()), key=str)
+    assert got == want

@@ -12,6 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Mean wind and highest wave per voyage, restated in plain SQL over a view
+# named ``weather_lines``: the JSON line, array and cast rules of the weather
+# load (a record with a present value that fails its type is left out), then
+# the rollup.
+WEATHER_BY_VOYAGE_SQL = r"""
+WITH lines AS (
+    SELECT raw_line FROM weather_lines
+    WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+),
+parsed AS (SELECT raw_line::JSON AS j FROM lines WHERE json_valid(raw_line)),
+elements AS (
+    SELECT j AS e FROM parsed WHERE json_type(j) = 'OBJECT'
+    UNION ALL
+    SELECT unnest(json_extract(j, '$[*]')) AS e FROM parsed WHERE json_type(j) = 'ARRAY'
+),
+records AS (
+    SELECT json_extract_string(e, '$.voyage_id') AS voyage_id,
+           json_extract_string(e, '$.observed_at') AS observed_at,
+           json_extract_string(e, '$.wind_speed_knots') AS wind,
+           json_extract_string(e, '$.wave_height_m') AS wave
+    FROM elements WHERE json_type(e) = 'OBJECT'
+)
+SELECT voyage_id,
+       avg(TRY_CAST(wind AS DOUBLE)) AS avg_wind_speed,
+       max(TRY_CAST(wave AS DOUBLE)) AS max_wave_height
+FROM records
+WHERE (observed_at IS NULL OR (regexp_matches(observed_at, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$') AND try_strptime(regexp_extract(observed_at, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$', 1) || ' ' || substr(regexp_extract(observed_at, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$', 2), 1, 8), '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AND (wind IS NULL OR (regexp_matches(wind, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$') AND TRY_CAST(wind AS DOUBLE) IS NOT NULL)) AND (wave IS NULL OR (regexp_matches(wave, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$') AND TRY_CAST(wave AS DOUBLE) IS NOT NULL))
+GROUP BY voyage_id
+"""
+
+
 def weather_by_voyage(weather: DataFrame) -> DataFrame:
     """``voyage_id, avg_wind_speed, max_wave_height`` over non-null readings."""
     return weather.groupBy("voyage_id").agg(
