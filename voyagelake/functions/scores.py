@@ -53,3 +53,18 @@ def weather_risk(avg_wind_speed: Column, max_wave_height: Column) -> Column:
 def is_delayed(delay_hours: Column) -> Column:
     """1 when the delay is positive, otherwise 0 (a null delay included)."""
     return F.when(delay_hours > 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
+def feature_record(
+    days_to_arrival: Column,
+    route_historical_delay_avg: Column,
+    weather_risk_score: Column,
+    port_congestion_index: Column,
+) -> Column:
+    """The four model features packed into one named record."""
+    return F.struct(
+        days_to_arrival.alias("days_to_arrival"),
+        route_historical_delay_avg.alias("route_historical_delay_avg"),
+        weather_risk_score.alias("weather_risk_score"),
+        port_congestion_index.alias("port_congestion_index"),
+    )

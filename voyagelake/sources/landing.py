@@ -78,26 +78,38 @@ class LandingArea:
         return self.spark.read.parquet(self.table_path(name))
 
 
-def read_text_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Raw landed files under ``path`` as a line table.
+def matching_files(lines: DataFrame, pattern: str) -> DataFrame:
+    """Keep lines of files whose path matches the regular expression ``pattern``."""
+    return lines.where(F.col("source_file").rlike(pattern))
+
+
+def read_text_files(
+    spark: SparkSession,
+    path: str,
+    stream: bool = False,
+    glob: str | None = None,
+    pattern: str | None = None,
+) -> DataFrame:
+    """Raw landed files under ``path`` (all sub-folders) as a line table.
 
     Each file is read whole and split into numbered lines on the executor
-    that reads it, so line numbers are exact. ``landed_at`` is the file's
-    modification time. With ``stream=True`` the result is a streaming
-    DataFrame that sees each new file once.
+    that reads it, so line numbers are exact; ``landed_at`` is the file's
+    modification time. ``glob`` filters file names while listing (for
+    example ``*.json``); ``pattern`` is a regular expression the full path
+    must match. With ``stream=True`` the result is a streaming DataFrame that
+    sees each new file once.
     """
     reader = spark.readStream if stream else spark.read
-    files = (
-        reader.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value"),
-        )
+    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value"),
     )
+    if pattern:
+        files = files.where(F.col("source_file").rlike(pattern))
     lines = files.select(
         "source_file",
         "landed_at",
