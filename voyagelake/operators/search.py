@@ -69,6 +69,11 @@ MAX_QUERIES_PER_BROADCAST = 5_000
 # Share of inverted-file clusters each query probes in approximate search.
 PROBE_FRACTION = 0.5
 
+# Bounds of the inverted-file index: the centroids are broadcast (4,096 x 768
+# doubles is about 25 MB) and k-means is fitted on at most this many vectors.
+MAX_CLUSTERS = 4096
+MAX_TRAINING_VECTORS = 200_000
+
 
 def _ranked(score: Column, id_col: str) -> list[Column]:
     return [score.desc_nulls_last(), F.col(id_col).asc()]
@@ -290,12 +295,16 @@ def search_many_approx(
     n_docs = usable.count()
     if n_docs == 0:
         return search_many(spark, queries, docs, k, query_vector_col, doc_vector_col)
-    n_clusters = clusters or max(1, min(n_docs // max(k, 1), int(round(math.sqrt(n_docs)))))
+    n_clusters = clusters or max(1, min(MAX_CLUSTERS, n_docs // max(k, 1), int(round(math.sqrt(n_docs)))))
     n_probe = probes or max(1, math.ceil(n_clusters * PROBE_FRACTION))
     if n_clusters <= 1 or n_probe >= n_clusters:
         return search_many(spark, queries, docs, k, query_vector_col, doc_vector_col)
-    # k-means passes over its input once per iteration: compute the vectors once.
-    vec = usable.withColumn("features", array_to_vector(F.col("dv"))).persist(StorageLevel.MEMORY_AND_DISK)
+    # k-means passes over its input once per iteration: compute the vectors
+    # once, and fit on a bounded random sample of them (every vector is still
+    # assigned to its nearest centroid below).
+    fraction = min(1.0, MAX_TRAINING_VECTORS / n_docs)
+    sample = usable if fraction >= 1.0 else usable.sample(fraction=fraction, seed=seed)
+    vec = sample.withColumn("features", array_to_vector(F.col("dv"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
                        predictionCol="cluster", maxIter=20).fit(vec)
@@ -307,6 +316,7 @@ def search_many_approx(
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     c_norm = np.linalg.norm(centers, axis=1)
     c_unit = np.divide(centers, c_norm[:, None], out=np.zeros_like(centers), where=c_norm[:, None] > 0)
+    shared_centroids = spark.sparkContext.broadcast(c_unit)
 
     probe_schema = T.StructType([
         T.StructField("request_id", T.LongType()),
@@ -314,11 +324,12 @@ def search_many_approx(
     ])
 
     def nearest_clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        centroids = shared_centroids.value
         for b in batches:
             if b.empty:
                 continue
             q = np.array([np.asarray(v, dtype=np.float64) for v in b["qv"]])
-            s = q @ c_unit.T
+            s = q @ centroids.T
             best = np.argsort(-s, axis=1, kind="stable")[:, :n_probe]
             yield pd.DataFrame({
                 "request_id": np.repeat(b["request_id"].to_numpy(dtype=np.int64), n_probe),
