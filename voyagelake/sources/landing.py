@@ -99,7 +99,7 @@ def read_text_files(
     must match. With ``stream=True`` the result is a streaming DataFrame that
     sees each new file once.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxFileAge", "3650d") if stream else spark.read
     reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -81,9 +81,14 @@ def load_lines(lake: Lake, lines: DataFrame, source: str, batch_id: int) -> None
         candidates.unpersist()
 
 
+# File streams normally ignore files more than a week older than the newest
+# one seen; backfilled or late files must still load, so that limit is lifted.
+NO_AGE_LIMIT = "3650d"
+
+
 def landing_stream(spark: SparkSession, path: str) -> DataFrame:
     """A streaming line table over a landing folder of line files (Parquet)."""
-    return spark.readStream.schema(LINE_SCHEMA).parquet(path)
+    return spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", NO_AGE_LIMIT).parquet(path)
 
 
 def start_landing_load(
@@ -112,7 +117,7 @@ def change_feed(lake: Lake, table: str) -> DataFrame:
     """Newly appended rows of a Bronze or Silver table, each delivered once."""
     spark = lake.spark
     schema = spark.read.parquet(lake.path(table)).schema
-    feed = spark.readStream.schema(schema).option("maxFileAge", "3650d").parquet(lake.path(table))
+    feed = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(lake.path(table))
     return feed.drop("load_batch") if "load_batch" in schema.fieldNames() else feed
 
 
