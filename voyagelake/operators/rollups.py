@@ -56,11 +56,20 @@ def ais_by_vessel(ais: DataFrame) -> DataFrame:
 
     ``vessel_name`` is the greatest non-null name in code-point order, not
     the latest one; every report counts, repeats included.
+
+    Two steps keep the position table on hash aggregation: first per
+    (vessel, name) - counts and speed sums, combined map-side - then per
+    vessel over that small result, where the string ``max`` is cheap.
     """
-    return ais.groupBy("vessel_mmsi").agg(
+    per_name = ais.groupBy("vessel_mmsi", "vessel_name").agg(
+        F.count(F.lit(1)).alias("_reports"),
+        F.sum("speed_knots").alias("_speed_sum"),
+        F.count("speed_knots").alias("_speed_n"),
+    )
+    return per_name.groupBy("vessel_mmsi").agg(
         F.max("vessel_name").alias("vessel_name"),
-        F.count(F.lit(1)).alias("position_reports"),
-        F.avg("speed_knots").alias("avg_speed_knots"),
+        F.sum("_reports").cast("long").alias("position_reports"),
+        F.try_divide(F.sum("_speed_sum"), F.sum("_speed_n")).alias("avg_speed_knots"),
     )
 
 
