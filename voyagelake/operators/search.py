@@ -8,9 +8,9 @@
   vectors against the chunk with one matrix product and emits only its local
   top ``k`` per query, so no query-document pair is ever materialised as a
   row. A window over the small partial results gives the exact top ``k``.
-* :func:`search_many_approx` is an inverted-file index: vectors are grouped
-  by k-means cluster, each query probes its nearest clusters, and only the
-  vectors of those clusters are scored (an equi-join on cluster id).
+* :func:`search_many_approx` is an inverted-file index: vectors are tagged
+  with their k-means cluster, each query probes its nearest clusters, and a
+  task scores a vector only against the queries probing its cluster.
 
 Ranking everywhere: similarity descending, null similarity (null, zero or
 mismatched vectors) last, ties by id ascending.
@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 from pyspark import StorageLevel, cloudpickle
 
 import voyagelake
-from voyagelake.functions.vectors import cosine
 
 # Ship this package's functions to Python workers by value, so vectorised
 # steps work without installing the package on every executor.
@@ -178,14 +177,22 @@ def _local_top_k(doc_ids: np.ndarray, sims: np.ndarray, k: int) -> np.ndarray:
 
 
 def _scorer(chunk, k: int):
-    """Per-partition scorer; ``chunk`` is a broadcast of (query ids, query matrix)."""
+    """Per-partition scorer over Arrow batches of stored vectors.
+
+    ``chunk`` is a broadcast of ``(query ids, query matrix, probers)``.
+    ``probers`` is None for exact search; otherwise it maps a cluster id to
+    the positions of the queries that probe it, and each stored vector is
+    scored only against those queries (the batch then has a ``cluster``
+    column). Only the local top ``k`` per query leaves the task.
+    """
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        query_ids, query_matrix = chunk.value
+        query_ids, query_matrix, probers = chunk.value
         query_matrix = query_matrix.astype(np.float64)
         q_norms = np.linalg.norm(query_matrix, axis=1)
         q_unit = np.divide(query_matrix, q_norms[:, None], out=np.zeros_like(query_matrix), where=q_norms[:, None] > 0)
         dim = query_matrix.shape[1]
+        all_queries = np.arange(len(query_ids))
         for batch in batches:
             if batch.empty:
                 continue
@@ -200,15 +207,32 @@ def _scorer(chunk, k: int):
             norms = np.linalg.norm(mat, axis=1)
             ok &= norms > 0
             unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=ok[:, None])
-            sims = unit @ q_unit.T
-            sims[~ok, :] = np.nan
-            sims[:, q_norms == 0] = np.nan
+            if probers is None:
+                groups = [(np.arange(n), all_queries)]
+            else:
+                clusters = batch["cluster"].to_numpy()
+                groups = [
+                    (np.flatnonzero(clusters == c), probers[c])
+                    for c in np.unique(clusters)
+                    if c in probers
+                ]
+            rows_of: dict[int, list[np.ndarray]] = {}
+            sims_of: dict[int, list[np.ndarray]] = {}
+            for rows, queries in groups:
+                sims = unit[rows] @ q_unit[queries].T
+                sims[~ok[rows], :] = np.nan
+                for j, qi in enumerate(queries):
+                    rows_of.setdefault(int(qi), []).append(rows)
+                    sims_of.setdefault(int(qi), []).append(sims[:, j])
             out_req, out_doc, out_sim = [], [], []
-            for r in range(len(query_ids)):
-                col = sims[:, r]
-                pick = _local_top_k(doc_ids, col, k)
-                out_req.extend([query_ids[r]] * len(pick))
-                out_doc.extend(doc_ids[pick].tolist())
+            for qi, row_parts in rows_of.items():
+                rows = np.concatenate(row_parts)
+                col = np.concatenate(sims_of[qi])
+                if q_norms[qi] == 0:
+                    col[:] = np.nan
+                pick = _local_top_k(doc_ids[rows], col, k)
+                out_req.extend([query_ids[qi]] * len(pick))
+                out_doc.extend(doc_ids[rows][pick].tolist())
                 out_sim.extend(col[pick].tolist())
             yield pd.DataFrame({
                 "request_id": pd.array(out_req, dtype="int64"),
@@ -219,6 +243,31 @@ def _scorer(chunk, k: int):
     return score
 
 
+def _scored_chunks(spark: SparkSession, live: DataFrame, doc_side: DataFrame, k: int, probe=None) -> DataFrame | None:
+    """Partial top-k rows for all live queries, broadcast in bounded chunks.
+
+    ``probe`` maps a chunk's query matrix to its probers (see :func:`_scorer`).
+    """
+    n = live.count()
+    if n == 0:
+        return None
+    chunks = max(1, math.ceil(n / MAX_QUERIES_PER_BROADCAST))
+    parts = []
+    for c in range(chunks):
+        part = live if chunks == 1 else live.where(F.pmod(F.xxhash64("request_id"), F.lit(chunks)) == c)
+        rows = part.collect()
+        if not rows:
+            continue
+        ids = np.array([r[0] for r in rows], dtype=np.int64)
+        mat = np.array([r[1] for r in rows], dtype=np.float64)
+        shared = spark.sparkContext.broadcast((ids, mat, None if probe is None else probe(mat)))
+        parts.append(doc_side.mapInPandas(_scorer(shared, k), _PARTIAL_SCHEMA))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _final_rank(partials: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("request_id").orderBy(F.col("similarity").desc_nulls_last(), F.col("doc_id").asc())
     return (
@@ -243,24 +292,10 @@ def search_many(
     similarity``. Repeated document rows are separate candidates.
     """
     live = queries.where(F.col(query_vector_col).isNotNull()).select("request_id", query_vector_col)
-    n = live.count()
     doc_side = docs.select("doc_id", F.col(doc_vector_col).alias("vector"))
-    if n == 0:
-        return _final_rank(spark.createDataFrame([], _PARTIAL_SCHEMA), k)
-    chunks = max(1, math.ceil(n / MAX_QUERIES_PER_BROADCAST))
-    parts = []
-    for c in range(chunks):
-        part = live if chunks == 1 else live.where(F.pmod(F.xxhash64("request_id"), F.lit(chunks)) == c)
-        rows = part.collect()
-        if not rows:
-            continue
-        ids = np.array([r[0] for r in rows], dtype=np.int64)
-        mat = np.array([r[1] for r in rows], dtype=np.float64)
-        chunk = spark.sparkContext.broadcast((ids, mat))
-        parts.append(doc_side.mapInPandas(_scorer(chunk, k), _PARTIAL_SCHEMA))
-    partials = parts[0]
-    for p in parts[1:]:
-        partials = partials.unionByName(p)
+    partials = _scored_chunks(spark, live, doc_side, k)
+    if partials is None:
+        partials = spark.createDataFrame([], _PARTIAL_SCHEMA)
     return _final_rank(partials, k)
 
 
@@ -277,12 +312,14 @@ def search_many_approx(
 ) -> DataFrame:
     """Approximate top ``k`` per query with an inverted-file (k-means) index.
 
-    Stored vectors are clustered with MLlib k-means (cosine distance); each
-    query scores only the vectors of its ``probes`` nearest clusters, and
-    each cluster is joined to its queries by an equi-join on cluster id.
-    Returned similarities are exact cosines. Vectors that are null or zero
-    join every query as null-similarity candidates, ranked last, so every
-    query returns ``min(k, candidates)`` rows when the probed clusters hold
+    Stored vectors are clustered with MLlib k-means (cosine distance, fitted
+    on a bounded sample) and every vector is tagged with its cluster. Query
+    vectors are broadcast in bounded chunks together with their ``probes``
+    nearest clusters; each task scores a stored vector only against the
+    queries probing its cluster and keeps its local top ``k``, so no
+    query-vector pair becomes a row. Returned similarities are exact cosines.
+    Null or zero vectors are last-ranked candidates of every query, so every
+    query returns ``min(k, candidates)`` rows when its probed clusters hold
     at least ``k`` vectors.
     """
     live = queries.where(F.col(query_vector_col).isNotNull()).select(
@@ -316,31 +353,21 @@ def search_many_approx(
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     c_norm = np.linalg.norm(centers, axis=1)
     c_unit = np.divide(centers, c_norm[:, None], out=np.zeros_like(centers), where=c_norm[:, None] > 0)
-    shared_centroids = spark.sparkContext.broadcast(c_unit)
-
-    probe_schema = T.StructType([
-        T.StructField("request_id", T.LongType()),
-        T.StructField("cluster", T.IntegerType()),
-    ])
 
-    def nearest_clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centroids = shared_centroids.value
-        for b in batches:
-            if b.empty:
-                continue
-            q = np.array([np.asarray(v, dtype=np.float64) for v in b["qv"]])
-            s = q @ centroids.T
-            best = np.argsort(-s, axis=1, kind="stable")[:, :n_probe]
-            yield pd.DataFrame({
-                "request_id": np.repeat(b["request_id"].to_numpy(dtype=np.int64), n_probe),
-                "cluster": best.reshape(-1).astype(np.int32),
-            })
-
-    probe_rows = live.select("request_id", "qv").mapInPandas(nearest_clusters, probe_schema)
-    probed = probe_rows.join(live, "request_id")
-    candidates = probed.join(assigned, "cluster").select(
-        "request_id", "doc_id", cosine(F.col("dv"), F.col("qv")).alias("similarity")
-    )
+    def probe(query_matrix: np.ndarray) -> dict[int, np.ndarray]:
+        """Cluster id -> positions of the queries whose nearest clusters include it."""
+        s = query_matrix @ c_unit.T
+        nearest = np.argsort(-s, axis=1, kind="stable")[:, :n_probe]
+        probers: dict[int, list[int]] = {}
+        for qi, row in enumerate(nearest):
+            for c in row:
+                probers.setdefault(int(c), []).append(qi)
+        return {c: np.asarray(v, dtype=np.int64) for c, v in probers.items()}
+
+    live_vectors = live.select("request_id", "qv")
+    partials = _scored_chunks(spark, live_vectors, assigned.select("doc_id", F.col("dv").alias("vector"), "cluster"), k, probe)
+    if partials is None:
+        return _final_rank(spark.createDataFrame([], _PARTIAL_SCHEMA), k)
     # Null or zero vectors rank last for every query, so at most the k
     # smallest of their ids can ever be returned: attach those ids to each query.
     filler_ids = [r[0] for r in unusable.select("doc_id").orderBy(F.col("doc_id").asc()).limit(k).collect()]
@@ -348,4 +375,4 @@ def search_many_approx(
         "request_id",
         F.explode(F.array(*[F.lit(d).cast("string") for d in filler_ids]) if filler_ids else F.array().cast("array<string>")).alias("doc_id"),
     ).select("request_id", "doc_id", F.lit(None).cast("double").alias("similarity"))
-    return _final_rank(candidates.unionByName(fillers), k)
+    return _final_rank(partials.unionByName(fillers), k)
