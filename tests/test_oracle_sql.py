@@ -1,4 +1,4 @@
-"""The exact top-k search against its reference SQL in DuckDB."""
+"""Queries against their plain-SQL restatements, run in DuckDB."""
 
 import os
 
