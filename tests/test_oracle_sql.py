@@ -63,3 +63,16 @@ def test_weather_by_voyage_matches_sql(spark, test_data_dir, scale):
     want = sorted((norm(r) for r in con.execute(WEATHER_BY_VOYAGE_SQL).fetchall()), key=str)
     got = sorted((norm(tuple(r)) for r in jobs.weather_by_voyage(spark, root).collect()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_load_rejects_matches_sql(spark, test_data_dir, scale):
+    from voyagelake.sources.loads import LOAD_REJECTS_SQL
+
+    root = os.path.join(test_data_dir, scale)
+    con = duckdb.connect()
+    for table in ["ais_lines", "weather_lines", "schedule_lines", "notice_lines", "media_lines"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    want = sorted(con.execute(LOAD_REJECTS_SQL).fetchall(), key=str)
+    got = sorted((tuple(r) for r in jobs.load_rejects(spark, root).collect()), key=str)
+    assert got == want

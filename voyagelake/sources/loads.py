@@ -134,6 +134,158 @@ def load_media(lines: DataFrame) -> DataFrame:
     return load(lines, "media")
 
 
+# Every refused line or array element of the five loads, restated in plain
+# SQL over views named after the line tables (ais_lines, weather_lines,
+# schedule_lines, notice_lines, media_lines): the same file, line, array,
+# field-count and cast rules, with the same reasons.
+LOAD_REJECTS_SQL = r"""SELECT 'ais' AS source, source_file, line_no, element_no, reason FROM (
+    WITH lines AS (
+        SELECT source_file, line_no, raw_line FROM ais_lines
+        WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+    ),
+    whole AS (
+        SELECT source_file, line_no, CAST(NULL AS INTEGER) AS element_no,
+               CASE WHEN NOT json_valid(raw_line) THEN 'unparseable' ELSE 'not_object' END AS reason
+        FROM lines
+        WHERE NOT json_valid(raw_line) OR json_type(raw_line::JSON) NOT IN ('OBJECT', 'ARRAY')
+    ),
+    elements AS (
+        SELECT source_file, line_no, 0 AS element_no, raw_line::JSON AS e
+        FROM lines WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'OBJECT'
+        UNION ALL
+        SELECT source_file, line_no, CAST(u.i - 1 AS INTEGER) AS element_no, u.e
+        FROM lines,
+             LATERAL (SELECT unnest(json_extract(raw_line::JSON, '$[*]')) AS e,
+                             generate_subscripts(json_extract(raw_line::JSON, '$[*]'), 1) AS i) u
+        WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'ARRAY'
+    )
+    SELECT * FROM whole
+    UNION ALL
+    SELECT source_file, line_no, element_no,
+           CASE WHEN json_type(e) <> 'OBJECT' THEN 'not_object' ELSE 'bad_value' END AS reason
+    FROM elements
+    WHERE json_type(e) <> 'OBJECT' OR ((json_extract_string(e, '$.latitude') IS NOT NULL AND NOT regexp_matches(json_extract_string(e, '$.latitude'), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) OR (json_extract_string(e, '$.longitude') IS NOT NULL AND NOT regexp_matches(json_extract_string(e, '$.longitude'), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) OR (json_extract_string(e, '$.position_ts') IS NOT NULL AND NOT (regexp_matches(json_extract_string(e, '$.position_ts'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$') AND try_strptime(regexp_extract(json_extract_string(e, '$.position_ts'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 1) || ' ' || regexp_extract(json_extract_string(e, '$.position_ts'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 2), '%Y-%m-%d %H:%M:%S') IS NOT NULL)) OR (json_extract_string(e, '$.speed_knots') IS NOT NULL AND NOT regexp_matches(json_extract_string(e, '$.speed_knots'), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')))
+)
+UNION ALL
+
+SELECT 'weather' AS source, source_file, line_no, element_no, reason FROM (
+    WITH lines AS (
+        SELECT source_file, line_no, raw_line FROM weather_lines
+        WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+    ),
+    whole AS (
+        SELECT source_file, line_no, CAST(NULL AS INTEGER) AS element_no,
+               CASE WHEN NOT json_valid(raw_line) THEN 'unparseable' ELSE 'not_object' END AS reason
+        FROM lines
+        WHERE NOT json_valid(raw_line) OR json_type(raw_line::JSON) NOT IN ('OBJECT', 'ARRAY')
+    ),
+    elements AS (
+        SELECT source_file, line_no, 0 AS element_no, raw_line::JSON AS e
+        FROM lines WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'OBJECT'
+        UNION ALL
+        SELECT source_file, line_no, CAST(u.i - 1 AS INTEGER) AS element_no, u.e
+        FROM lines,
+             LATERAL (SELECT unnest(json_extract(raw_line::JSON, '$[*]')) AS e,
+                             generate_subscripts(json_extract(raw_line::JSON, '$[*]'), 1) AS i) u
+        WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'ARRAY'
+    )
+    SELECT * FROM whole
+    UNION ALL
+    SELECT source_file, line_no, element_no,
+           CASE WHEN json_type(e) <> 'OBJECT' THEN 'not_object' ELSE 'bad_value' END AS reason
+    FROM elements
+    WHERE json_type(e) <> 'OBJECT' OR ((json_extract_string(e, '$.observed_at') IS NOT NULL AND NOT (regexp_matches(json_extract_string(e, '$.observed_at'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$') AND try_strptime(regexp_extract(json_extract_string(e, '$.observed_at'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 1) || ' ' || regexp_extract(json_extract_string(e, '$.observed_at'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 2), '%Y-%m-%d %H:%M:%S') IS NOT NULL)) OR (json_extract_string(e, '$.wind_speed_knots') IS NOT NULL AND NOT regexp_matches(json_extract_string(e, '$.wind_speed_knots'), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) OR (json_extract_string(e, '$.wave_height_m') IS NOT NULL AND NOT regexp_matches(json_extract_string(e, '$.wave_height_m'), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')))
+)
+UNION ALL
+
+SELECT 'port_notices' AS source, source_file, line_no, element_no, reason FROM (
+    WITH lines AS (
+        SELECT source_file, line_no, raw_line FROM notice_lines
+        WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+    ),
+    whole AS (
+        SELECT source_file, line_no, CAST(NULL AS INTEGER) AS element_no,
+               CASE WHEN NOT json_valid(raw_line) THEN 'unparseable' ELSE 'not_object' END AS reason
+        FROM lines
+        WHERE NOT json_valid(raw_line) OR json_type(raw_line::JSON) NOT IN ('OBJECT', 'ARRAY')
+    ),
+    elements AS (
+        SELECT source_file, line_no, 0 AS element_no, raw_line::JSON AS e
+        FROM lines WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'OBJECT'
+        UNION ALL
+        SELECT source_file, line_no, CAST(u.i - 1 AS INTEGER) AS element_no, u.e
+        FROM lines,
+             LATERAL (SELECT unnest(json_extract(raw_line::JSON, '$[*]')) AS e,
+                             generate_subscripts(json_extract(raw_line::JSON, '$[*]'), 1) AS i) u
+        WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'ARRAY'
+    )
+    SELECT * FROM whole
+    UNION ALL
+    SELECT source_file, line_no, element_no,
+           CASE WHEN json_type(e) <> 'OBJECT' THEN 'not_object' ELSE 'bad_value' END AS reason
+    FROM elements
+    WHERE json_type(e) <> 'OBJECT' OR ((json_extract_string(e, '$.issued_at') IS NOT NULL AND NOT (regexp_matches(json_extract_string(e, '$.issued_at'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$') AND try_strptime(regexp_extract(json_extract_string(e, '$.issued_at'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 1) || ' ' || regexp_extract(json_extract_string(e, '$.issued_at'), '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 2), '%Y-%m-%d %H:%M:%S') IS NOT NULL)))
+)
+UNION ALL
+
+SELECT 'media' AS source, source_file, line_no, element_no, reason FROM (
+    WITH lines AS (
+        SELECT source_file, line_no, raw_line FROM media_lines
+        WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+    ),
+    whole AS (
+        SELECT source_file, line_no, CAST(NULL AS INTEGER) AS element_no,
+               CASE WHEN NOT json_valid(raw_line) THEN 'unparseable' ELSE 'not_object' END AS reason
+        FROM lines
+        WHERE NOT json_valid(raw_line) OR json_type(raw_line::JSON) NOT IN ('OBJECT', 'ARRAY')
+    ),
+    elements AS (
+        SELECT source_file, line_no, 0 AS element_no, raw_line::JSON AS e
+        FROM lines WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'OBJECT'
+        UNION ALL
+        SELECT source_file, line_no, CAST(u.i - 1 AS INTEGER) AS element_no, u.e
+        FROM lines,
+             LATERAL (SELECT unnest(json_extract(raw_line::JSON, '$[*]')) AS e,
+                             generate_subscripts(json_extract(raw_line::JSON, '$[*]'), 1) AS i) u
+        WHERE json_valid(raw_line) AND json_type(raw_line::JSON) = 'ARRAY'
+    )
+    SELECT * FROM whole
+    UNION ALL
+    SELECT source_file, line_no, element_no,
+           CASE WHEN json_type(e) <> 'OBJECT' THEN 'not_object' ELSE 'bad_value' END AS reason
+    FROM elements
+    WHERE json_type(e) <> 'OBJECT' OR ((json_extract_string(e, '$.size_bytes') IS NOT NULL AND NOT (regexp_matches(json_extract_string(e, '$.size_bytes'), '^[+-]?\d+$') AND TRY_CAST(json_extract_string(e, '$.size_bytes') AS BIGINT) IS NOT NULL)))
+)
+UNION ALL
+
+SELECT 'schedules' AS source, source_file, line_no, CAST(NULL AS INTEGER) AS element_no, reason FROM (
+    WITH lines AS (
+        SELECT source_file, line_no, raw_line FROM schedule_lines
+        WHERE suffix(source_file, '.csv') AND line_no <> 1 AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+    ),
+    tokens AS (
+        SELECT source_file, line_no, regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS t FROM lines
+    ),
+    fields AS (
+        SELECT source_file, line_no, len(t) AS n,
+               list_transform(t, lambda x: CASE WHEN regexp_matches(x, '^"(?s:.*)"$')
+                                     THEN replace(x[2:len(x) - 1], '""', '"') ELSE x END) AS f
+        FROM tokens
+    ),
+    typed AS (
+        SELECT source_file, line_no, n,
+               CASE WHEN n = 6 THEN nullif(nullif(f[5], ''), 'NULL') END AS est,
+               CASE WHEN n = 6 THEN nullif(nullif(f[6], ''), 'NULL') END AS act
+        FROM fields
+    )
+    SELECT source_file, line_no,
+           CASE WHEN n <> 6 THEN 'field_count' ELSE 'bad_value' END AS reason
+    FROM typed
+    WHERE n <> 6 OR (est IS NOT NULL AND NOT (regexp_matches(est, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$') AND try_strptime(regexp_extract(est, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 1) || ' ' || regexp_extract(est, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 2), '%Y-%m-%d %H:%M:%S') IS NOT NULL)) OR (act IS NOT NULL AND NOT (regexp_matches(act, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$') AND try_strptime(regexp_extract(act, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 1) || ' ' || regexp_extract(act, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 2), '%Y-%m-%d %H:%M:%S') IS NOT NULL))
+)
+"""
+
+
 def rejects(lines_by_source: dict[str, DataFrame]) -> DataFrame:
     """The quarantine of several sources as one table."""
     parts = [rejected(candidates(lines, source), source) for source, lines in lines_by_source.items()]
