@@ -76,3 +76,19 @@ def test_load_rejects_matches_sql(spark, test_data_dir, scale):
     want = sorted(con.execute(LOAD_REJECTS_SQL).fetchall(), key=str)
     got = sorted((tuple(r) for r in jobs.load_rejects(spark, root).collect()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_ais_by_vessel_matches_sql(spark, test_data_dir, scale):
+    from voyagelake.operators.rollups import AIS_BY_VESSEL_SQL
+
+    root = os.path.join(test_data_dir, scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ais_lines AS SELECT * FROM read_parquet('{root}/ais_lines.parquet')")
+
+    def norm(r):
+        return tuple(None if x is None else round(x, 9) if isinstance(x, float) else x for x in r)
+
+    want = sorted((norm(r) for r in con.execute(AIS_BY_VESSEL_SQL).fetchall()), key=str)
+    got = sorted((norm(tuple(r)) for r in jobs.ais_by_vessel(spark, root).collect()), key=str)
+    assert got == want

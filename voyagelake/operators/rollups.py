@@ -51,6 +51,38 @@ def weather_by_voyage(weather: DataFrame) -> DataFrame:
     )
 
 
+# Vessel rollup restated in plain SQL over a view named ``ais_lines``: the
+# JSON line, array and cast rules of the position load, then the greatest
+# name, report count and mean speed per exact MMSI.
+AIS_BY_VESSEL_SQL = r"""WITH lines AS (
+    SELECT raw_line FROM ais_lines
+    WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+),
+parsed AS (SELECT raw_line::JSON AS j FROM lines WHERE json_valid(raw_line)),
+elements AS (
+    SELECT j AS e FROM parsed WHERE json_type(j) = 'OBJECT'
+    UNION ALL
+    SELECT unnest(json_extract(j, '$[*]')) AS e FROM parsed WHERE json_type(j) = 'ARRAY'
+),
+records AS (
+    SELECT json_extract_string(e, '$.vessel_mmsi') AS vessel_mmsi,
+           json_extract_string(e, '$.vessel_name') AS vessel_name,
+           json_extract_string(e, '$.latitude') AS latitude,
+           json_extract_string(e, '$.longitude') AS longitude,
+           json_extract_string(e, '$.position_ts') AS position_ts,
+           json_extract_string(e, '$.speed_knots') AS speed_knots
+    FROM elements WHERE json_type(e) = 'OBJECT'
+)
+SELECT vessel_mmsi,
+       max(vessel_name) AS vessel_name,
+       count(*) AS position_reports,
+       avg(TRY_CAST(speed_knots AS DOUBLE)) AS avg_speed_knots
+FROM records
+WHERE (latitude IS NULL OR regexp_matches(latitude, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) AND (longitude IS NULL OR regexp_matches(longitude, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')) AND (position_ts IS NULL OR (regexp_matches(position_ts, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$') AND try_strptime(regexp_extract(position_ts, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 1) || ' ' || regexp_extract(position_ts, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 2), '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AND (speed_knots IS NULL OR regexp_matches(speed_knots, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$'))
+GROUP BY vessel_mmsi
+"""
+
+
 def ais_by_vessel(ais: DataFrame) -> DataFrame:
     """``vessel_mmsi, vessel_name, position_reports, avg_speed_knots``.
 
