@@ -92,3 +92,34 @@ def test_ais_by_vessel_matches_sql(spark, test_data_dir, scale):
     want = sorted((norm(r) for r in con.execute(AIS_BY_VESSEL_SQL).fetchall()), key=str)
     got = sorted((norm(tuple(r)) for r in jobs.ais_by_vessel(spark, root).collect()), key=str)
     assert got == want
+
+
+def _row_level(scale, test_data_dir, sql):
+    root = os.path.join(test_data_dir, scale)
+    con = duckdb.connect()
+    for table in ["schedule_lines", "weather_lines", "notice_lines"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    return root, con.execute(sql).fetchall()
+
+
+def _norm_rows(rows):
+    def cell(x):
+        return None if x is None else round(x, 9) if isinstance(x, float) else x
+
+    return sorted((tuple(cell(x) for x in r) for r in rows), key=str)
+
+
+@pytest.mark.parametrize("name", ["schedule_delay_hours", "filter_delayed", "weather_risk_score", "delay_risk_score"])
+def test_row_level_jobs_match_sql(spark, test_data_dir, name):
+    from voyagelake.operators.silver import SCHEDULE_DELAY_HOURS_SQL
+    from voyagelake.plans.gold import DELAY_RISK_SCORE_SQL, FILTER_DELAYED_SQL, WEATHER_RISK_SCORE_SQL
+
+    sql = {
+        "schedule_delay_hours": SCHEDULE_DELAY_HOURS_SQL,
+        "filter_delayed": FILTER_DELAYED_SQL,
+        "weather_risk_score": WEATHER_RISK_SCORE_SQL,
+        "delay_risk_score": DELAY_RISK_SCORE_SQL,
+    }[name]
+    root, want = _row_level("sf0.01", test_data_dir, sql)
+    got = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
+    assert _norm_rows(got) == _norm_rows(want)

@@ -26,6 +26,39 @@ def flatten_weather(bronze_weather: DataFrame) -> DataFrame:
     return bronze_weather.select(*typed_json_columns(F.col("raw_payload"), WEATHER_FIELDS))
 
 
+# Schedules with their delay in hours, restated in plain SQL over a view named
+# ``schedule_lines``: the CSV load rules, then hour boundaries crossed.
+SCHEDULE_DELAY_HOURS_SQL = r"""WITH schedule_fields AS (
+    SELECT list_transform(regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+               lambda x: CASE WHEN regexp_matches(x, '^"(?s:.*)"$') THEN replace(x[2:len(x) - 1], '""', '"') ELSE x END) AS f
+    FROM schedule_lines
+    WHERE suffix(source_file, '.csv') AND line_no <> 1 AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$')
+),
+schedule_text AS (
+    SELECT nullif(nullif(f[1], ''), 'NULL') AS voyage_id, nullif(nullif(f[2], ''), 'NULL') AS vessel_mmsi,
+           nullif(nullif(f[3], ''), 'NULL') AS origin_port, nullif(nullif(f[4], ''), 'NULL') AS destination_port,
+           nullif(nullif(f[5], ''), 'NULL') AS est, nullif(nullif(f[6], ''), 'NULL') AS act
+    FROM schedule_fields WHERE len(f) = 6
+),
+schedule_times AS (
+    SELECT *,
+           (try_strptime(regexp_extract(est, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 1) || ' ' || regexp_extract(est, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 2), '%Y-%m-%d %H:%M:%S') + to_microseconds(CAST(rpad(coalesce(nullif(substr(regexp_extract(est, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 3), 2), ''), '0'), 6, '0') AS BIGINT))) AS est_ts,
+           (try_strptime(regexp_extract(act, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 1) || ' ' || regexp_extract(act, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 2), '%Y-%m-%d %H:%M:%S') + to_microseconds(CAST(rpad(coalesce(nullif(substr(regexp_extract(act, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$', 3), 2), ''), '0'), 6, '0') AS BIGINT))) AS act_ts
+    FROM schedule_text
+),
+schedules AS (
+    SELECT voyage_id, vessel_mmsi, origin_port, destination_port,
+           est_ts AS estimated_arrival,
+           act_ts AS actual_arrival,
+           date_diff('hour', est_ts, act_ts) AS delay_hours
+    FROM schedule_times
+    WHERE (est IS NULL OR (regexp_matches(est, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$') AND est_ts IS NOT NULL))
+      AND (act IS NULL OR (regexp_matches(act, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?$') AND act_ts IS NOT NULL))
+)
+SELECT voyage_id, vessel_mmsi, origin_port, destination_port, estimated_arrival, actual_arrival, delay_hours FROM schedules
+"""
+
+
 def with_delay_hours(bronze_schedules: DataFrame) -> DataFrame:
     """The six schedule columns plus ``delay_hours`` (hour boundaries crossed, signed)."""
     return bronze_schedules.select(
