@@ -109,8 +109,15 @@ def _norm_rows(rows):
     return sorted((tuple(cell(x) for x in r) for r in rows), key=str)
 
 
-@pytest.mark.parametrize("name", ["schedule_delay_hours", "filter_delayed", "weather_risk_score", "delay_risk_score"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "schedule_delay_hours", "filter_delayed", "weather_risk_score", "delay_risk_score",
+        "join_port_queue", "join_weather", "join_route_history",
+    ],
+)
 def test_row_level_jobs_match_sql(spark, test_data_dir, name):
+    from voyagelake.operators.joins import JOIN_PORT_QUEUE_SQL, JOIN_ROUTE_HISTORY_SQL, JOIN_WEATHER_SQL
     from voyagelake.operators.silver import SCHEDULE_DELAY_HOURS_SQL
     from voyagelake.plans.gold import DELAY_RISK_SCORE_SQL, FILTER_DELAYED_SQL, WEATHER_RISK_SCORE_SQL
 
@@ -119,6 +126,9 @@ def test_row_level_jobs_match_sql(spark, test_data_dir, name):
         "filter_delayed": FILTER_DELAYED_SQL,
         "weather_risk_score": WEATHER_RISK_SCORE_SQL,
         "delay_risk_score": DELAY_RISK_SCORE_SQL,
+        "join_port_queue": JOIN_PORT_QUEUE_SQL,
+        "join_weather": JOIN_WEATHER_SQL,
+        "join_route_history": JOIN_ROUTE_HISTORY_SQL,
     }[name]
     root, want = _row_level("sf0.01", test_data_dir, sql)
     got = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
