@@ -133,3 +133,22 @@ def test_row_level_jobs_match_sql(spark, test_data_dir, name):
     root, want = _row_level("sf0.01", test_data_dir, sql)
     got = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
     assert _norm_rows(got) == _norm_rows(want)
+
+
+@pytest.mark.parametrize("name", ["load_port_notices", "load_media_catalog", "flatten_weather"])
+def test_record_level_jobs_match_sql(spark, test_data_dir, name):
+    from voyagelake.operators.silver import FLATTEN_WEATHER_SQL
+    from voyagelake.sources.loads import LOAD_MEDIA_CATALOG_SQL, LOAD_PORT_NOTICES_SQL
+
+    sql = {
+        "load_port_notices": LOAD_PORT_NOTICES_SQL,
+        "load_media_catalog": LOAD_MEDIA_CATALOG_SQL,
+        "flatten_weather": FLATTEN_WEATHER_SQL,
+    }[name]
+    root = os.path.join(test_data_dir, "sf0.01")
+    con = duckdb.connect()
+    for table in ["weather_lines", "notice_lines", "media_lines"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    want = con.execute(sql).fetchall()
+    got = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
+    assert _norm_rows(got) == _norm_rows(want)

@@ -21,6 +21,39 @@ def flatten_ais(bronze_ais: DataFrame) -> DataFrame:
     return bronze_ais.select(*typed_json_columns(F.col("raw_payload"), AIS_FIELDS))
 
 
+# Typed weather observations in plain SQL over a view named ``weather_lines``.
+FLATTEN_WEATHER_SQL = r"""WITH lines AS (
+    SELECT source_file, line_no, raw_line FROM weather_lines
+    WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$') AND json_valid(raw_line)
+),
+elements AS (
+    SELECT source_file, line_no, 0 AS element_no, raw_line::JSON AS e
+    FROM lines WHERE json_type(raw_line::JSON) = 'OBJECT'
+    UNION ALL
+    SELECT source_file, line_no, CAST(u.i - 1 AS INTEGER) AS element_no, u.e
+    FROM lines,
+         LATERAL (SELECT unnest(json_extract(raw_line::JSON, '$[*]')) AS e,
+                         generate_subscripts(json_extract(raw_line::JSON, '$[*]'), 1) AS i) u
+    WHERE json_type(raw_line::JSON) = 'ARRAY'
+),
+objects AS (SELECT * FROM elements WHERE json_type(e) = 'OBJECT'),
+texts AS (
+    SELECT json_extract_string(e, '$.voyage_id') AS voyage_id,
+           json_extract_string(e, '$.observed_at') AS observed_text,
+           json_extract_string(e, '$.wind_speed_knots') AS wind,
+           json_extract_string(e, '$.wave_height_m') AS wave,
+           json_extract_string(e, '$.condition') AS condition
+    FROM objects
+),
+typed AS (SELECT *, (try_strptime(regexp_extract(observed_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 1) || ' ' || regexp_extract(observed_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 2), '%Y-%m-%d %H:%M:%S') + to_microseconds(CAST(rpad(coalesce(nullif(substr(regexp_extract(observed_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 3), 2), ''), '0'), 6, '0') AS BIGINT))) AS observed_at FROM texts)
+SELECT voyage_id, observed_at, TRY_CAST(wind AS DOUBLE) AS wind_speed_knots, TRY_CAST(wave AS DOUBLE) AS wave_height_m, condition
+FROM typed
+WHERE (observed_text IS NULL OR (regexp_matches(observed_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$') AND observed_at IS NOT NULL))
+  AND (wind IS NULL OR regexp_matches(wind, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$'))
+  AND (wave IS NULL OR regexp_matches(wave, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$'))
+"""
+
+
 def flatten_weather(bronze_weather: DataFrame) -> DataFrame:
     """Raw weather payloads -> five typed columns, one row per record."""
     return bronze_weather.select(*typed_json_columns(F.col("raw_payload"), WEATHER_FIELDS))

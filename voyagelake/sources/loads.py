@@ -124,11 +124,72 @@ def load_schedules(lines: DataFrame) -> DataFrame:
     return load(lines, "schedules")
 
 
+# Accepted notice records in plain SQL over a view named ``notice_lines``.
+LOAD_PORT_NOTICES_SQL = r"""WITH lines AS (
+    SELECT source_file, line_no, raw_line FROM notice_lines
+    WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$') AND json_valid(raw_line)
+),
+elements AS (
+    SELECT source_file, line_no, 0 AS element_no, raw_line::JSON AS e
+    FROM lines WHERE json_type(raw_line::JSON) = 'OBJECT'
+    UNION ALL
+    SELECT source_file, line_no, CAST(u.i - 1 AS INTEGER) AS element_no, u.e
+    FROM lines,
+         LATERAL (SELECT unnest(json_extract(raw_line::JSON, '$[*]')) AS e,
+                         generate_subscripts(json_extract(raw_line::JSON, '$[*]'), 1) AS i) u
+    WHERE json_type(raw_line::JSON) = 'ARRAY'
+),
+objects AS (SELECT * FROM elements WHERE json_type(e) = 'OBJECT'),
+texts AS (
+    SELECT source_file, line_no, element_no,
+           json_extract_string(e, '$.doc_id') AS doc_id,
+           json_extract_string(e, '$.port_code') AS port_code,
+           json_extract_string(e, '$.doc_text') AS doc_text,
+           json_extract_string(e, '$.issued_at') AS issued_text
+    FROM objects
+),
+typed AS (SELECT *, (try_strptime(regexp_extract(issued_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 1) || ' ' || regexp_extract(issued_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 2), '%Y-%m-%d %H:%M:%S') + to_microseconds(CAST(rpad(coalesce(nullif(substr(regexp_extract(issued_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$', 3), 2), ''), '0'), 6, '0') AS BIGINT))) AS issued_at FROM texts)
+SELECT source_file, line_no, element_no, doc_id, port_code, doc_text, issued_at
+FROM typed
+WHERE issued_text IS NULL OR (regexp_matches(issued_text, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$') AND issued_at IS NOT NULL)
+"""
+
+
 def load_notices(lines: DataFrame) -> DataFrame:
     """Port notices: ``doc_id, port_code, doc_text, issued_at`` per record."""
     return load(lines, "port_notices")
 
 
+# Accepted media catalog records in plain SQL over a view named ``media_lines``.
+LOAD_MEDIA_CATALOG_SQL = r"""WITH lines AS (
+    SELECT source_file, line_no, raw_line FROM media_lines
+    WHERE suffix(source_file, '.json') AND NOT regexp_matches(raw_line, '^[ \t\r\n]*$') AND json_valid(raw_line)
+),
+elements AS (
+    SELECT source_file, line_no, 0 AS element_no, raw_line::JSON AS e
+    FROM lines WHERE json_type(raw_line::JSON) = 'OBJECT'
+    UNION ALL
+    SELECT source_file, line_no, CAST(u.i - 1 AS INTEGER) AS element_no, u.e
+    FROM lines,
+         LATERAL (SELECT unnest(json_extract(raw_line::JSON, '$[*]')) AS e,
+                         generate_subscripts(json_extract(raw_line::JSON, '$[*]'), 1) AS i) u
+    WHERE json_type(raw_line::JSON) = 'ARRAY'
+),
+objects AS (SELECT * FROM elements WHERE json_type(e) = 'OBJECT'),
+texts AS (
+    SELECT source_file, line_no, element_no,
+           json_extract_string(e, '$.file_name') AS file_name,
+           json_extract_string(e, '$.file_url') AS file_url,
+           json_extract_string(e, '$.file_type') AS file_type,
+           json_extract_string(e, '$.size_bytes') AS size_text
+    FROM objects
+)
+SELECT source_file, line_no, element_no, file_name, file_url, file_type, TRY_CAST(size_text AS BIGINT) AS size_bytes
+FROM texts
+WHERE size_text IS NULL OR (regexp_matches(size_text, '^[+-]?\d+$') AND TRY_CAST(size_text AS BIGINT) IS NOT NULL)
+"""
+
+
 def load_media(lines: DataFrame) -> DataFrame:
     """Media catalog: ``file_name, file_url, file_type, size_bytes`` per record."""
     return load(lines, "media")
