@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 from xxhash import xxh3_64_intdigest
 
 from voyagelake.llm.frames import broadcast_if_small, stored
@@ -32,6 +32,8 @@ SKETCH = 32
 # at 85% it is under 1 in a million.
 LEAST_ESTIMATE = 0.5
 SIMILAR_PERCENT = 80
+# Documents of one large group are told apart by a finer sketch; most hold the whole set.
+FINE_SKETCH = 256
 
 
 def shingles(text: str, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -69,6 +71,12 @@ def shingle_set(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: shingles(text or "").tobytes())
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def fine_sketch(sets: pd.Series) -> pd.Series:
+    """The smallest shingles of such a set, by their upper 32 bits."""
+    return sets.map(lambda s: (np.frombuffer(s, np.int64)[:FINE_SKETCH] >> 32).astype(np.int32))
+
+
 @F.pandas_udf(LongType())
 def shared_shingles(left: pd.Series, right: pd.Series) -> pd.Series:
     """How many shingles two such sets share."""
@@ -85,6 +93,19 @@ def estimate(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(left, right))) / F.size(union)
 
 
+def may_be_similar(left: Column, right: Column, percent: int) -> Column:
+    """Whether two fine sketches leave room for sets that are ``percent`` alike.
+
+    Sketches that hold both sets leave room for one clash of shortened hashes;
+    others for five standard errors.
+    """
+    union = F.slice(F.sort_array(F.array_union(left, right)), 1, FINE_SKETCH)
+    shared = F.size(F.array_intersect(union, F.array_intersect(left, right)))
+    error = 5 * (percent * (100 - percent) / FINE_SKETCH) ** 0.5
+    needed = F.when(F.size(union) < FINE_SKETCH, float(percent)).otherwise(percent - error)
+    return 100 * (shared + 1) >= needed * F.size(union)
+
+
 def inverted_lists(sets: DataFrame) -> DataFrame:
     """``value, id`` for the rarer half and one more of each sketch, without values that one document alone has."""
     single = sets.select("id", F.explode("sketch").alias("value"))
@@ -97,13 +118,17 @@ def inverted_lists(sets: DataFrame) -> DataFrame:
     return listed.select("c.value", "id")
 
 
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, set`` for the given ids. Rows that repeat an id count once, with the text that sorts first."""
+    wanted = stored(ids.distinct(), "candidate-documents")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
+    return stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")).select("doc_id", shingle_set("text").alias("set")), "shingle-sets")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``u, v`` whose full sets are at least ``percent`` alike."""
     pairs = stored(pairs, "similar-candidates")
-    wanted = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidate-documents")
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
-    # Rows that repeat an id count once, with the text that sorts first.
-    sets = stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")).select("doc_id", shingle_set("text").alias("set")), "shingle-sets")
+    sets = _sets_of(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")), docs)
     both = pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("set").alias("left")), "u")
     both = both.join(sets.select(F.col("doc_id").alias("v"), F.col("set").alias("right")), "v")
     total = F.expr("octet_length(left) div 8 + octet_length(right) div 8")
@@ -130,12 +155,17 @@ def similar_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     group = F.coalesce("component", "id")
     entries = lists.join(known.withColumnRenamed("node", "id"), "id", "left").select("value", "id", group.alias("group"))
     spread = entries.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("value")
-    entries = entries.join(spread, "value").join(sets, "id")
-    side = lambda name: entries.select(
-        "value", F.col("id").alias(name), F.col("group").alias(f"group_{name}"), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}")
-    )
+    entries = stored(entries.join(spread, "value"), "unconnected-entries")
+    fine = _sets_of(entries.select(F.col("id").alias("doc_id")), docs).select(F.col("doc_id").alias("id"), fine_sketch("set").alias("fine"))
+    listed = entries.groupBy("id").agg(F.sort_array(F.collect_list("value")).alias("listed"))
+    known_of = stored(listed.join(fine, "id").join(sets.select("id", "n"), "id"), "unconnected-documents")
+    entries = entries.join(known_of, "id")
+    side = lambda name: entries.select("value", F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("group", "n", "listed", "fine")))
     apart = (F.col("left.value") == F.col("right.value")) & (F.col("u") < F.col("v")) & (F.col("group_u") != F.col("group_v"))
-    rest = side("u").alias("left").join(side("v").alias("right"), apart & alike).select("u", "v").distinct()
+    # Each pair is compared in the first list that both are in.
+    here = F.get(F.array_intersect("listed_u", "listed_v"), F.lit(0)) == F.col("left.value")
+    alike = close(F.col("n_u"), F.col("n_v")) & here & may_be_similar(F.col("fine_u"), F.col("fine_v"), percent)
+    rest = side("u").alias("left").join(side("v").alias("right"), apart & alike).select("u", "v")
     return links.union(_confirmed(rest, docs, percent))
 
 
