@@ -19,6 +19,10 @@ MAX_EDITS = 1
 # Shorter lines (brackets, headings, "Yes.") repeat without being copies.
 MIN_CHARS = 20
 
+# Lines that share a segment are told apart by how often they hold these letters.
+COUNTED_LETTERS = "aeinrt"
+COUNT_BITS = 10
+
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` of a line; the last ones take the remainder."""
@@ -54,6 +58,19 @@ def probe_keys(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: Column) -> Column:
+    """The counts of a few letters, side by side in one integer."""
+    most = F.lit((1 << COUNT_BITS) - 1)
+    counts = (F.least(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))), most).cast("bigint") for c in COUNTED_LETTERS)
+    return sum((F.shiftleft(n, i * COUNT_BITS) for i, n in enumerate(counts)), F.lit(0))
+
+
+def counts_apart(left: Column, right: Column) -> Column:
+    """How much two lines' letter counts differ in all; each edit changes this by two at most."""
+    one = lambda counts, i: F.shiftright(counts, i * COUNT_BITS).bitwiseAND((1 << COUNT_BITS) - 1)
+    return sum((F.abs(one(left, i) - one(right, i)) for i in range(len(COUNTED_LETTERS))), F.lit(0))
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The lines that can count as copies: ``doc_id, text_hash, at, line`` and a 128-bit name in ``a, b``."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -69,9 +86,13 @@ def near_pairs(lines: DataFrame, docs: DataFrame, edits: int, min_chars: int) ->
     from ``docs``, for the lines of candidate pairs only.
     """
     name = F.struct("a", "b")
-    index = lines.select(name.alias("x"), F.explode("segments").alias("key"))
-    probe = lines.select(name.alias("y"), F.explode(F.array_distinct("probes")).alias("key"))
-    found = index.join(probe, "key").filter("x != y")
+    index = lines.select(name.alias("x"), F.col("size").alias("size_x"), F.col("letters").alias("letters_x"), F.explode("segments").alias("key"))
+    probe = lines.select(
+        name.alias("y"), F.col("size").alias("size_y"), F.col("letters").alias("letters_y"), F.explode(F.array_distinct("probes")).alias("key")
+    )
+    # Equally long lines find each other; one of the two finds is enough.
+    once = (F.col("size_x") < F.col("size_y")) | (F.col("x") < F.col("y"))
+    found = index.join(probe, "key").filter(once & (counts_apart(F.col("letters_x"), F.col("letters_y")) <= 2 * edits))
     pairs = found.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
     pairs = stored(pairs, "line-candidates")
     wanted = stored(pairs.select(F.explode(F.array("x", "y")).alias("n")).distinct().select("n.*"), "candidate-lines")
@@ -92,6 +113,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     place = F.struct("doc_id", "text_hash", "at")
     distinct = lines.groupBy("a", "b").agg(
         F.min(place).alias("first"), F.count("*").alias("n"),
+        F.any_value(F.length("line")).alias("size"), F.any_value(letter_counts(F.col("line"))).alias("letters"),
         F.any_value(segment_keys(F.col("line"), max_edits)).alias("segments"),
         F.any_value(probe_keys(F.col("line"), max_edits)).alias("probes"),
     )
