@@ -14,31 +14,31 @@ TS = dt.datetime
 def silver_tables(spark):
     schedules = spark.createDataFrame(
         [
-            ("V001", "111111111", "ROTTERDAM", "SINGAPORE", TS(2026, 1, 10, 8), TS(2026, 1, 10, 14), 6),
-            ("V002", "222222222", "HAMBURG", "HONG KONG", TS(2026, 1, 12, 6), TS(2026, 1, 12, 6), 0),
-            ("V003", "333333333", "VALENCIA", "NEW YORK", TS(2026, 1, 15, 18), TS(2026, 1, 16, 6), 12),
+            ("K10", "700000021", "QZLAR", "QZTIM", TS(2026, 3, 3, 20), TS(2026, 3, 4, 4), 8),
+            ("K11", "700000022", "QZBEC", "QZDUN", TS(2026, 3, 5, 5), TS(2026, 3, 5, 5), 0),
+            ("K12", "700000023", "QZLAR", "QZFOR", TS(2026, 3, 9, 10), TS(2026, 3, 10, 10), 24),
         ],
         "voyage_id string, vessel_mmsi string, origin_port string, destination_port string, "
         "estimated_arrival timestamp_ntz, actual_arrival timestamp_ntz, delay_hours bigint",
     )
     ais = spark.createDataFrame(
         [
-            ("111111111", "ATLANTIC STAR", 12.4),
-            ("111111111", "atlantic star", 10.0),
-            ("222222222", "PACIFIC DAWN", 0.0),
-            ("333333333", "NORDIC WIND", 8.7),
+            ("700000021", "GREY HERON", 9.5),
+            ("700000021", "grey heron", 7.5),
+            ("700000022", "TIN WHISTLE", 3.0),
+            ("700000023", "LOW TIDE", 11.0),
         ],
         "vessel_mmsi string, vessel_name string, speed_knots double",
     )
     weather = spark.createDataFrame(
-        [("V001", 18.5, 2.4), ("V002", 5.2, 0.6), ("V003", 33.0, 5.1), ("V999", 1.0, 9.9)],
+        [("K10", 20.0, 3.0), ("K11", 10.0, 1.0), ("K12", 30.0, 4.0), ("K99", 2.0, 8.0)],
         "voyage_id string, wind_speed_knots double, wave_height_m double",
     )
     notices = spark.createDataFrame(
         [
-            ("N1", "SINGAPORE", TS(2026, 1, 1), "Arrivals are delayed due to berth congestion."),
-            ("N2", "SINGAPORE", TS(2026, 1, 2), "Cargo is held because of a customs hold."),
-            ("N3", "NEW YORK", TS(2026, 1, 3), "The channel is closed due to severe weather."),
+            ("N1", "QZTIM", TS(2026, 1, 1), "Arrivals are delayed due to berth congestion."),
+            ("N2", "QZTIM", TS(2026, 1, 2), "Cargo is held because of a customs hold."),
+            ("N3", "QZFOR", TS(2026, 1, 3), "The channel is closed due to severe weather."),
         ],
         "doc_id string, port_code string, issued_at timestamp_ntz, doc_text string",
     )
@@ -51,24 +51,24 @@ def test_delay_analysis(spark, silver_tables):
     by_voyage = {}
     for r in rows:
         by_voyage.setdefault(r.voyage_id, []).append(r)
-    assert {k: len(v) for k, v in by_voyage.items()} == {"V001": 2, "V002": 1, "V003": 1}
-    v1 = by_voyage["V001"]
+    assert {k: len(v) for k, v in by_voyage.items()} == {"K10": 2, "K11": 1, "K12": 1}
+    v1 = by_voyage["K10"]
     assert {r.delay_category for r in v1} == {"congestion", "customs"}
     assert {r.extracted_delay_reason for r in v1} == {"berth congestion", "a customs hold"}
-    assert all(r.vessel_name == "atlantic star" for r in v1)
-    assert v1[0].port_queue_depth == 2 and v1[0].predicted_risk_score == pytest.approx(0.1545)
-    v2 = by_voyage["V002"][0]
+    assert all(r.vessel_name == "grey heron" for r in v1)
+    assert v1[0].port_queue_depth == 2 and v1[0].predicted_risk_score == pytest.approx(8 / 96 + 0.09 + 0.02)
+    v2 = by_voyage["K11"][0]
     assert v2.port_queue_depth is None and v2.delay_category is None
-    assert v2.predicted_risk_score == pytest.approx(0.018)
-    v3 = by_voyage["V003"][0]
-    assert v3.port_queue_depth == 1 and v3.predicted_risk_score == pytest.approx(0.288)
+    assert v2.predicted_risk_score == pytest.approx(0.03)
+    v3 = by_voyage["K12"][0]
+    assert v3.port_queue_depth == 1 and v3.predicted_risk_score == pytest.approx(0.38)
     assert v3.delay_category == "weather" and v3.extracted_delay_reason == "severe weather"
 
 
 def test_flagship_order(spark, silver_tables):
     analysis = gold.delay_analysis(*silver_tables)
     got = [r.voyage_id for r in gold.delayed_by_risk(analysis).collect()]
-    assert got == ["V003", "V001", "V001"]
+    assert got == ["K12", "K10", "K10"]
     breakdown = {r.delay_category: (r.analysis_rows, r.voyages) for r in gold.category_breakdown(gold.delayed(analysis)).collect()}
     assert breakdown == {"weather": (1, 1), "congestion": (1, 1), "customs": (1, 1)}
 
@@ -77,18 +77,18 @@ def test_features(spark, silver_tables):
     schedules, _, weather, enriched = silver_tables
     feats = {
         r.voyage_id: r
-        for r in gold.delay_features(schedules, weather, enriched, "2026-01-12 12:00:00").collect()
+        for r in gold.delay_features(schedules, weather, enriched, "2026-03-05 12:00:00").collect()
     }
-    assert feats["V001"].days_to_arrival == -2 and feats["V002"].days_to_arrival == 0
-    assert feats["V003"].days_to_arrival == 3
-    assert feats["V001"].weather_risk_score == pytest.approx(0.305)
-    assert feats["V002"].weather_risk_score == pytest.approx(0.082)
-    assert feats["V003"].weather_risk_score == pytest.approx(0.585)
-    assert [feats[v].port_congestion_index for v in ("V001", "V002", "V003")] == [2, 0, 1]
-    assert [feats[v].is_delayed for v in ("V001", "V002", "V003")] == [1, 0, 1]
-    assert feats["V001"].route_historical_delay_avg == pytest.approx(6.0)
-    upcoming = {r.voyage_id for r in gold.upcoming(gold.delay_features(schedules, weather, enriched, "2026-01-12 12:00:00")).collect()}
-    assert upcoming == {"V002", "V003"}
+    assert feats["K10"].days_to_arrival == -2 and feats["K11"].days_to_arrival == 0
+    assert feats["K12"].days_to_arrival == 4
+    assert feats["K10"].weather_risk_score == pytest.approx(0.35)
+    assert feats["K11"].weather_risk_score == pytest.approx(0.15)
+    assert feats["K12"].weather_risk_score == pytest.approx(0.5)
+    assert [feats[v].port_congestion_index for v in ("K10", "K11", "K12")] == [2, 0, 1]
+    assert [feats[v].is_delayed for v in ("K10", "K11", "K12")] == [1, 0, 1]
+    assert feats["K10"].route_historical_delay_avg == pytest.approx(8.0)
+    upcoming = {r.voyage_id for r in gold.upcoming(gold.delay_features(schedules, weather, enriched, "2026-03-05 12:00:00")).collect()}
+    assert upcoming == {"K11", "K12"}
 
 
 def test_risk_bounds(spark):

@@ -110,3 +110,32 @@ def test_typed_notice_and_media_fields(spark):
     assert rows["a.jpg"].size_bytes == 5_000_000_000
     assert rows["b.jpg"].size_bytes == -1 and rows["b.jpg"].file_type == "JPG"
     assert "c.jpg" not in rows
+
+
+def test_text_after_a_json_value_is_refused(spark):
+    # Made-up broken lines: each holds a whole value and something after it.
+    bad = ['{"vessel_mmsi":"1"}{"vessel_mmsi":"2"}', '{"vessel_mmsi":"1"} trailing', '{"vessel_mmsi":"1"},', '[{"vessel_mmsi":"1"}]]', "1, 2"]
+    good = ['{"vessel_mmsi":"1"}  ', ' [{"vessel_mmsi":"1"}]\t']
+    lines = lines_df(spark, [("ais/f.json", i, raw) for i, raw in enumerate(bad + good)])
+    cands = loads.candidates(lines, "ais")
+    assert sorted(r.line_no for r in loads.rejected(cands, "ais").collect()) == list(range(len(bad)))
+    assert loads.accepted(cands, "ais").count() == len(good)
+
+
+def test_long_quoted_field(spark):
+    # A made-up port name of a megabyte, full of doubled quotes and commas.
+    port = 'a"",b' * 200_000
+    header = ("schedules/s.csv", 1, "voyage_id,vessel_mmsi,origin_port,destination_port,estimated_arrival,actual_arrival")
+    row = ("schedules/s.csv", 2, f'K1,7,"{port}",QZTIM,2026-03-01 00:00:00,')
+    found = loads.load_schedules(lines_df(spark, [header, row])).collect()
+    assert [r.origin_port for r in found] == [port.replace('""', '"')]
+
+
+def test_numbers_become_decimal_digits(spark):
+    from pyspark.sql import functions as F
+
+    from voyagelake.functions.parsing import json_text
+
+    raw = '{"a": 2e8, "b": 1.5e-3, "c": "2.0E8", "d": 12.50, "e": 700000021}'
+    df = spark.createDataFrame([(raw,)], "raw string").select(F.parse_json("raw").alias("v"))
+    assert list(df.select(*(json_text(F.col("v"), k) for k in "abcde")).first()) == ["200000000", "0.0015", "2.0E8", "12.5", "700000021"]

@@ -35,3 +35,15 @@ def test_latest_by_key(spark):
         ).collect()
     }
     assert got == {"N1": ("P3", "same time, later line", 3), "N2": ("P1", "only", 1)}
+
+
+def test_position_gaps(spark):
+    from voyagelake.operators.rollups import position_gaps
+
+    at = lambda day, hour: f"2026-03-{day:02} {hour:02}:00:00"
+    rows = [("a", at(1, 0)), ("a", at(1, 6)), ("a", at(1, 6)), ("a", at(1, 12)), ("b", at(1, 23)), ("b", at(4, 1)), ("b", at(4, 2))]
+    rows += [("c", at(2, 2)), ("c", at(2, 2)), ("c", None), ("d", None), (None, at(1, 1)), (None, at(9, 1))]
+    table = spark.createDataFrame(rows, "vessel_mmsi string, t string").selectExpr("vessel_mmsi", "cast(t as timestamp_ntz) position_ts")
+    found = {r.vessel_mmsi: (str(r.gap_start), str(r.gap_end), r.gap_hours) for r in position_gaps(table).collect()}
+    none = ("None", "None", None)
+    assert found == {"a": (at(1, 0), at(1, 6), 6.0), "b": (at(1, 23), at(4, 1), 50.0), "c": none, "d": none}

@@ -67,7 +67,11 @@ def json_text(payload: Column, key: str) -> Column:
 
     A JSON number becomes its decimal digits.
     """
-    return F.try_variant_get(payload, f"$.{key}", "string")
+    text = F.try_variant_get(payload, f"$.{key}", "string")
+    # Large and small numbers come as 2.0E8; a JSON string that looks so stays as it is.
+    is_number = F.schema_of_variant(F.try_variant_get(payload, f"$.{key}", "variant")) == "DOUBLE"
+    digits = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.when(text.rlike(r"^-?\d\.\d+E-?\d+$") & is_number, F.coalesce(digits, text)).otherwise(text)
 
 
 def json_field(payload: Column, key: str, kind: str) -> Parsed:

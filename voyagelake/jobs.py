@@ -19,7 +19,7 @@ from voyagelake.functions.embedding import embed
 from voyagelake.operators import joins, rollups, search, silver
 from voyagelake.functions.vectors import probability_of
 from voyagelake.plans import enrichment, gold, medallion, model
-from voyagelake.session import tune, workspace
+from voyagelake.session import folder_exists, tune, workspace
 from voyagelake.sources import loads
 from voyagelake.sources.lake import Lake
 from voyagelake.sources.landing import LandingArea
@@ -133,6 +133,11 @@ def ais_by_vessel(spark: SparkSession, root: str) -> DataFrame:
     return rollups.ais_by_vessel(silver_ais(_landing(spark, root)))
 
 
+def vessel_position_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each vessel's longest silence between position reports."""
+    return rollups.position_gaps(silver_ais(_landing(spark, root)))
+
+
 def weather_by_voyage(spark: SparkSession, root: str) -> DataFrame:
     return rollups.weather_by_voyage(silver_weather(_landing(spark, root)))
 
@@ -327,14 +332,16 @@ def semantic_search_approx(spark: SparkSession, root: str, k: int = SEARCH_K) ->
 MODEL_NAME = "delay_model"
 
 
-def model_path(spark: SparkSession) -> str:
-    return workspace(spark, f"models/{MODEL_NAME}")
+def model_path(spark: SparkSession, root: str, as_of: dt.datetime | str | None) -> str:
+    """Where the model of one landing area and date is kept."""
+    name = hashlib.sha256(f"{root.rstrip('/')}|{as_of}".encode()).hexdigest()[:16]
+    return workspace(spark, f"models/{MODEL_NAME}-{name}")
 
 
 def train_delay_model(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Fit the delay classifier, store it under its name and report the rows used."""
     result = model.train(training_view(spark, root, as_of))
-    model.save(result.model, model_path(spark))
+    model.save(result.model, model_path(spark, root, as_of))
     return spark.createDataFrame(
         [(result.training_rows, result.delayed_rows)], "training_rows bigint, delayed_rows bigint"
     )
@@ -342,12 +349,10 @@ def train_delay_model(spark: SparkSession, root: str, as_of: dt.datetime | str |
 
 def stored_model(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None):
     """The stored delay model, trained first when none is stored yet."""
-    path = model_path(spark)
-    try:
-        return model.load(path)
-    except Exception:
+    path = model_path(spark, root, as_of)
+    if not folder_exists(spark, path):
         train_delay_model(spark, root, as_of)
-        return model.load(path)
+    return model.load(path)
 
 
 def predict_delay(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:

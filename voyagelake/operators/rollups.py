@@ -8,7 +8,7 @@ Null keys form one group, as SQL ``GROUP BY`` does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -223,3 +223,38 @@ def latest_by_key(records: DataFrame, key: str, order: list[str], columns: list[
         .agg(F.count(F.lit(1)).alias("versions"), latest.alias("_latest"))
         .select(key, *[F.col(f"_latest.{c}").alias(c) for c in columns if c != key], "versions")
     )
+
+
+def position_gaps(positions: DataFrame) -> DataFrame:
+    """Each vessel's longest time between two successive reports: ``gap_start, gap_end, gap_hours``.
+
+    Reports without a vessel or a time do not count, and reports at one time
+    count once. The earliest gap wins a tie; a vessel with fewer than two
+    distinct times has nulls. Gaps are found day by day and then between days,
+    so a vessel that sends a third of all reports is spread over many tasks.
+    """
+    named = positions.where(F.col("vessel_mmsi").isNotNull())
+    times = named.select("vessel_mmsi", F.col("position_ts").alias("at"), F.to_date("position_ts").alias("day")).distinct()
+
+    def gap(start, end):
+        micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+        # The largest of these structs is the longest gap, then the earliest.
+        return F.when(
+            start.isNotNull() & end.isNotNull(),
+            F.struct(micros.alias("micros"), (-F.unix_micros(start.cast("timestamp"))).alias("early"), start.alias("start"), end.alias("end")),
+        )
+
+    within = Window.partitionBy("vessel_mmsi", "day").orderBy("at")
+    days = times.withColumn("gap", gap(F.lag("at").over(within), F.col("at"))).groupBy("vessel_mmsi", "day").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap")
+    )
+    between = Window.partitionBy("vessel_mmsi").orderBy("day")
+    longest = days.withColumn("before", gap(F.lag("last").over(between), F.col("first"))).groupBy("vessel_mmsi").agg(
+        F.max(F.greatest("gap", "before")).alias("gap")
+    )
+    return longest.select(
+        "vessel_mmsi",
+        F.col("gap.start").alias("gap_start"),
+        F.col("gap.end").alias("gap_end"),
+        (F.col("gap.micros") / 3_600_000_000).alias("gap_hours"),
+    )

@@ -311,9 +311,8 @@ def as_of_column(as_of: dt.datetime | str | None) -> Column:
     """``as_of`` as a timestamp column; the session's local time when None."""
     if as_of is None:
         return F.localtimestamp()
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    # As text, so that no session or system time zone shifts it.
+    return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
 def delay_features(

@@ -40,6 +40,9 @@ def _complete(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
+FIT_PARTITIONS = 64
+
+
 def pipeline(estimator=None) -> Pipeline:
     """Feature assembly plus the estimator (seeded gradient-boosted trees by default)."""
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
@@ -52,6 +55,8 @@ def pipeline(estimator=None) -> Pipeline:
 def train(training: DataFrame, estimator=None) -> TrainingResult:
     """Fit on rows whose four features are all present; refuse single-class input."""
     rows = _complete(training).select(*FEATURE_COLUMNS, F.col(LABEL).cast("double").alias(LABEL))
+    # Equal rows in equal places give an equal model, however the input was dealt out.
+    rows = rows.repartition(FIT_PARTITIONS, *rows.columns).sortWithinPartitions(*rows.columns)
     # The fit makes many passes over its input: compute the features once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -115,7 +120,7 @@ def auc(scored: DataFrame) -> float:
         F.col("probability")["1"].alias("score"), F.col(LABEL).cast("double").alias("label")
     )
     if rows.select("label").distinct().count() < 2:
-        return float("nan")
+        raise ValueError("the scored rows hold a single class, which has no ROC curve")
     return BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC"
+        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0
     ).evaluate(rows)

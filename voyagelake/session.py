@@ -47,3 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A named folder for lake state (tables, models, stream progress) under the checkpoint root."""
     return f"{checkpoint_root(spark)}/voyagelake/{name}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its own file system, whichever that is."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)

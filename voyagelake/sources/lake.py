@@ -22,6 +22,8 @@ from pyspark.sql.utils import AnalysisException
 
 LAYERS = ("bronze", "silver", "gold")
 BATCH_COLUMN = "load_batch"
+from voyagelake.session import folder_exists
+
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,7 @@ class Lake:
 
     def exists(self, table: str) -> bool:
         """True when the table's folder exists (checked on the storage's file system)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        if not path.getFileSystem(conf).exists(path):
+        if not folder_exists(self.spark, self.path(table)):
             return False
         try:
             self.spark.read.parquet(self.path(table)).schema

@@ -78,6 +78,12 @@ class LandingArea:
         return self.spark.read.parquet(self.table_path(name))
 
 
+# File streams normally ignore files more than a week older than the newest
+# one seen; backfilled or late files must still load, so the limit is longer
+# than any file's age.
+NO_AGE_LIMIT = "100000d"
+
+
 def matching_files(lines: DataFrame, pattern: str) -> DataFrame:
     """Keep lines of files whose path matches the regular expression ``pattern``."""
     return lines.where(F.col("source_file").rlike(pattern))
@@ -99,7 +105,7 @@ def read_text_files(
     must match. With ``stream=True`` the result is a streaming DataFrame that
     sees each new file once.
     """
-    reader = spark.readStream.option("maxFileAge", "3650d") if stream else spark.read
+    reader = spark.readStream.option("maxFileAge", NO_AGE_LIMIT) if stream else spark.read
     reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -113,7 +119,7 @@ def read_text_files(
     lines = files.select(
         "source_file",
         "landed_at",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "raw_line"),
+        F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "raw_line"),
     )
     # A trailing newline yields an empty last line, which the loads skip as blank.
     return lines.select(

@@ -41,6 +41,16 @@ def _blank(raw: Column) -> Column:
     return raw.rlike(r"^[ \t\r\n]*$")
 
 
+# Parsed as the second element of an array whose first is the line, so text
+# after the line's JSON value shows: the parser itself stops at the value's end.
+_LINE_END = "<end of line>"
+
+
+def _whole_line_json(raw: Column) -> Column:
+    """The line as an array of its value and the end mark; null when it isn't JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_LINE_END}"]')))
+
+
 def json_elements(lines: DataFrame) -> DataFrame:
     """One row per candidate record of line-delimited JSON.
 
@@ -48,7 +58,8 @@ def json_elements(lines: DataFrame) -> DataFrame:
     A blank line gives nothing and ``[]`` gives nothing. A line that is not
     JSON, or holds a top-level scalar or null, gives one row with a null
     ``element_no``. An array gives a row per element, and a non-object element
-    is refused as ``not_object``.
+    is refused as ``not_object``. Anything but white space after the line's
+    value makes the line ``unparseable``.
     """
     raw = F.col("raw_line")
     # Parse each line once in a projection: generator arguments are not
@@ -57,9 +68,20 @@ def json_elements(lines: DataFrame) -> DataFrame:
         "source_file",
         "line_no",
         "landed_at",
-        F.try_parse_json(raw).alias("_parsed"),
+        _whole_line_json(raw).alias("_line"),
         _first_char(raw).alias("_first"),
     )
+    staged = staged.select(
+        "source_file",
+        "line_no",
+        "landed_at",
+        "_first",
+        F.when(
+            F.try_variant_get("_line", "$[1]", "string") == _LINE_END,
+            F.try_variant_get("_line", "$[0]", "variant"),
+        ).alias("_parsed"),
+        (F.try_variant_get("_line", "$[1]", "string") == _LINE_END).alias("_whole"),
+    )
     parsed = F.col("_parsed")
     first = F.col("_first")
     array_items = F.try_variant_get(parsed, "$", "array<variant>")
@@ -73,7 +95,7 @@ def json_elements(lines: DataFrame) -> DataFrame:
 
     no_variant = F.lit(None).cast("variant")
     items = (
-        F.when(parsed.isNull(), F.array(item(F.lit(None), no_variant, F.lit(UNPARSEABLE))))
+        F.when(~F.coalesce("_whole", F.lit(False)), F.array(item(F.lit(None), no_variant, F.lit(UNPARSEABLE))))
         .when(first == "{", F.array(item(F.lit(0), parsed, F.lit(None).cast("string"))))
         .when(
             first == "[",
@@ -122,18 +144,23 @@ def typed_from_texts(fields: Sequence[tuple[str, str]]) -> list[Column]:
     return [parse_text(F.col(f"_text_{key}"), kind).value.alias(key) for key, kind in fields]
 
 
-# A CSV field: double-quoted (a doubled quote inside is one quote) or unquoted.
-# Each match starts with its separator, so lines are prefixed with a comma.
-_CSV_FIELD_RE = r',("(?:[^"]|"")*"|[^,]*)'
+# Stands for a comma that separates fields; a control character that text lines don't hold.
+_SEPARATOR = "\x1f"
 
 
 def csv_fields(raw: Column) -> Column:
     """Fields of one CSV line as an array of strings, quotes removed.
 
-    A field that is empty or exactly ``NULL`` after unquoting is null; nothing
-    is trimmed.
+    A comma separates fields when an even number of quotes stands before it, so
+    fields of any length need no recursive pattern. A doubled quote inside quotes
+    is one quote; text after a closing quote keeps the field as written. A field
+    that is empty or exactly ``NULL`` after unquoting is null; nothing is trimmed.
     """
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(_CSV_FIELD_RE), 1)
+    between_quotes = F.transform(
+        F.split(raw, '"'),
+        lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_SEPARATOR))).otherwise(part),
+    )
+    tokens = F.split(F.array_join(between_quotes, '"'), _SEPARATOR)
 
     def unquote(tok: Column) -> Column:
         quoted = tok.rlike(r'(?s)^".*"$')

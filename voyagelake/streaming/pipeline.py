@@ -37,7 +37,7 @@ from voyagelake.plans import enrichment, gold
 from voyagelake.schemas import LINE_SCHEMA
 from voyagelake.sources import loads
 from voyagelake.sources.lake import Lake
-from voyagelake.sources.landing import data_files_only
+from voyagelake.sources.landing import NO_AGE_LIMIT, data_files_only
 
 BRONZE_TABLES = {
     "ais": "bronze.ais_positions",
@@ -81,11 +81,6 @@ def load_lines(lake: Lake, lines: DataFrame, source: str, batch_id: int) -> None
         candidates.unpersist()
 
 
-# File streams normally ignore files more than a week older than the newest
-# one seen; backfilled or late files must still load, so that limit is lifted.
-NO_AGE_LIMIT = "3650d"
-
-
 def landing_stream(spark: SparkSession, path: str) -> DataFrame:
     """A streaming line table over a landing folder of line files (Parquet)."""
     return spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", NO_AGE_LIMIT).parquet(path)
