@@ -138,7 +138,9 @@ class TextEncoder(dict):
             raise _SpaceRun
         if len(self) >= MAX_WORDS:
             self.clear()
-        packed = self[word] = self._packed(word)
+        # A mark after a letter is a piece of its own, so the word may be known without it.
+        marked = word[-1] in ".," and word[-2:-1].isalpha()
+        packed = self[word] = self[word[:-1]] + self._packed(word[-1]) if marked else self._packed(word)
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -17,7 +17,11 @@ TEXTS_AT_ONCE = 64
 
 
 class WordTokens(dict):
-    """What ``value`` makes of each word's ids.
+    """What ``value`` makes of each word's ids; values of adjoining pieces must add up.
+
+    A full stop or comma after a letter is a piece of its own, so a word is looked
+    up without it. Where the tokenizer ignores case, ASCII words are looked up in
+    lower case.
 
     ``spaced`` keeps the space before a word, for tokenizers that put it into the
     word's first token. Their texts can't be cut at a space beside other white
@@ -29,8 +33,21 @@ class WordTokens(dict):
         super().__init__(known or {})
         self.known, self.tokenizer, self.value = known or {}, tokenizer, value
         self.space = " " if spaced else ""
+        self.caseless = self._ignores_case()
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
+    def _ignores_case(self) -> bool:
+        upper, lower = self.tokenizer.encode_batch_fast(["ABCDEFG HIJKLMNOPQRS TUVWXYZ", "abcdefg hijklmnopqrs tuvwxyz"], add_special_tokens=False)
+        return upper.ids == lower.ids
+
+    def _pieces(self, word: str) -> list[str]:
+        """The parts of a word under which its value is looked up."""
+        if self.caseless and word.isascii():
+            word = word.lower()
+        # In lower case a letter can get an accent of its own, which would join the mark.
+        marked = word[-1:] in (".", ",") and word[-2:-1].lower().isalpha()
+        return [word[:-1], word[-1]] if marked else [word]
+
     def _whole(self, text: str) -> bool:
         return any(s in text for s in self.special)
 
@@ -59,8 +76,11 @@ class WordTokens(dict):
                 self.update(self.known)
             new = [w for w in {w for words in cut if words for w in words} if w not in self]
             runs = {w for w in new if self._splits_space_run(w)}
-            new = [w for w in new if w not in runs]
-            self.update(zip(new, self._encoded(new), strict=True))
+            pieces = {w: self._pieces(w) for w in new if w not in runs}
+            unknown = [p for p in {p for parts in pieces.values() for p in parts} if p not in self]
+            self.update(zip(unknown, self._encoded(unknown), strict=True))
+            for word, (first, *rest) in pieces.items():
+                self[word] = self[first] + self[rest[0]] if rest else self[first]
             for text, words in zip(some, cut, strict=True):
                 if words is None or (runs and not runs.isdisjoint(words)):
                     yield list(self._encoded([text]))
