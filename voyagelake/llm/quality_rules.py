@@ -181,6 +181,8 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     quantiles = [i / CUTS for i in range(1, CUTS)]
     at = labelled.agg(*(F.percentile_approx(name, quantiles, 10_000).alias(name) for name in FEATURES)).first()
     cuts = {name: sorted(set(at[name] or [])) for name in FEATURES}
+    if not any(cuts.values()):
+        return []
     values = {name: F.col(name) for name in FEATURES}
     rules: list[Rule] = []
     left = labelled
