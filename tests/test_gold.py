@@ -1,10 +1,12 @@
 """The delay analysis, its reports and the features on a small worked case."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from voyagelake.operators.joins import join_notices
 from voyagelake.plans import enrichment, gold
 
 TS = dt.datetime
@@ -69,8 +71,42 @@ def test_flagship_order(spark, silver_tables):
     analysis = gold.delay_analysis(*silver_tables)
     got = [r.voyage_id for r in gold.delayed_by_risk(analysis).collect()]
     assert got == ["K12", "K10", "K10"]
-    breakdown = {r.delay_category: (r.analysis_rows, r.voyages) for r in gold.category_breakdown(gold.delayed(analysis)).collect()}
-    assert breakdown == {"weather": (1, 1), "congestion": (1, 1), "customs": (1, 1)}
+
+
+def test_breakdown_equals_grouped_analysis(spark, silver_tables):
+    schedules, ais, weather, enriched = silver_tables
+    # Odd rows: repeated voyages and notices, late voyages without a port or to a port without notices.
+    odd = schedules.where("voyage_id = 'K12'")
+    schedules = schedules.union(schedules).union(odd.withColumn("destination_port", F.lit(None).cast("string")))
+    schedules = schedules.union(odd.withColumn("destination_port", F.lit("QZNIL")).withColumn("voyage_id", F.lit(None).cast("string")))
+    enriched = enriched.union(enriched.limit(2))
+    late = gold.delayed(gold.delay_analysis(schedules, ais, weather, enriched))
+    expected = late.groupBy("delay_category").agg(F.count("*"), F.countDistinct("voyage_id"), F.avg("predicted_risk_score"))
+    got = {r[0]: tuple(r[1:]) for r in gold.category_breakdown(schedules, weather, enriched).collect()}
+    assert got == {r[0]: (r[1], r[2], pytest.approx(r[3])) for r in expected.collect()}
+
+
+def test_notices_of_a_busy_port_spread_over_tasks(spark):
+    voyages = spark.range(60).select(
+        F.col("id").alias("voyage_id"), F.expr("CASE WHEN id < 50 THEN 'QZHUB' WHEN id < 58 THEN 'QZ' || id END").alias("destination_port")
+    )
+    notices = spark.range(400).select(
+        F.expr("CASE WHEN id < 390 THEN 'QZHUB' WHEN id < 395 THEN 'QZ51' WHEN id < 398 THEN 'QZ7' END").alias("port_code"),
+        F.when(F.col("id") < 200, F.col("id")).alias("doc_id"),  # the others repeat one row
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = join_notices(voyages, notices, ["doc_id"], per_key=20).select("voyage_id", "destination_port", "doc_id", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    plain = voyages.join(notices, voyages.destination_port == notices.port_code, "left").select("voyage_id", "destination_port", "doc_id")
+    assert Counter(tuple(r[:3]) for r in rows) == Counter(map(tuple, plain.collect()))
+    tasks = Counter(r[3] for r in rows if r.destination_port == "QZHUB")
+    assert len(tasks) >= 5 and max(tasks.values()) < sum(tasks.values()) / 2
 
 
 def test_features(spark, silver_tables):

@@ -2,12 +2,15 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
 from voyagelake.operators import silver
+from voyagelake.plans import medallion
 from voyagelake.sources import loads
 from voyagelake.sources.lake import Lake
+from voyagelake.sources.landing import LandingArea
 from voyagelake.streaming import pipeline
 
 
@@ -31,10 +34,10 @@ def test_stream_waves_equal_batch(spark, tmp_path):
     run()
     lines_df(spark, wave2).write.mode("append").parquet(landing)
     run()
-    silver_rows = lake.table(pipeline.SILVER_TABLES["ais"])
+    silver_rows = lake.table(pipeline.STREAMED_TABLES["ais"])
     before = sorted(map(tuple, silver_rows.collect()))
     run()  # nothing new: the restart must not change anything
-    after = sorted(map(tuple, lake.table(pipeline.SILVER_TABLES["ais"]).collect()))
+    after = sorted(map(tuple, lake.table(pipeline.STREAMED_TABLES["ais"]).collect()))
     assert before == after
 
     batch = silver.flatten_ais(loads.load_ais(lines_df(spark, wave1 + wave2)))
@@ -48,7 +51,64 @@ def test_stream_waves_equal_batch(spark, tmp_path):
 def test_replayed_batch_is_idempotent(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lines = lines_df(spark, [("ais/a.json", 1, _ais_line(1)), ("ais/a.json", 2, _ais_line(2))])
-    pipeline.load_lines(lake, lines, "ais", 7)
-    pipeline.load_lines(lake, lines, "ais", 7)
+    pipeline.load_lines(lake, lines, "ais", "load-7")
+    pipeline.load_lines(lake, lines, "ais", "load-7")
     assert lake.count(pipeline.BRONZE_TABLES["ais"]) == 2
     assert lake.table(pipeline.BRONZE_TABLES["ais"]).where(F.col("line_no") == 1).count() == 1
+
+
+def _two_files():
+    # Made-up position reports.
+    return [("ais/a.json", 1, _ais_line(1)), ("ais/a.json", 2, _ais_line(2)), ("ais/b.json", 1, _ais_line(3))]
+
+
+def _streamed(spark, lake, ckpt):
+    pipeline.drain([pipeline.start_silver_stream(lake, "ais", ckpt)])
+    return sorted(map(tuple, lake.table(pipeline.STREAMED_TABLES["ais"]).collect()))
+
+
+def test_load_repeated_after_its_reader_ran(spark, tmp_path):
+    lake, lines = Lake(spark, str(tmp_path / "lake")), lines_df(spark, _two_files())
+    expected = sorted(map(tuple, silver.flatten_ais(loads.load_ais(lines)).collect()))
+    for _ in range(2):
+        pipeline.load_lines(lake, lines, "ais", "load-0")
+        assert _streamed(spark, lake, str(tmp_path / "ckpt")) == expected
+
+
+def test_load_cut_off_before_its_bronze_write_is_finished(spark, tmp_path, monkeypatch):
+    lake, landing = Lake(spark, str(tmp_path / "lake")), LandingArea(spark, str(tmp_path))
+    lines_df(spark, _two_files()).write.parquet(landing.table_path("ais_lines"))
+    append = Lake.append_batch
+
+    def failing(self, df, table, batch_id):
+        if table == pipeline.BRONZE_TABLES["ais"]:
+            raise OSError("made-up failure")
+        append(self, df, table, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Lake, "append_batch", failing)
+        with pytest.raises(OSError):
+            medallion.load_new_files(lake, landing, ["ais"])
+    lines_df(spark, [("ais/c.json", 1, _ais_line(4))]).write.mode("append").parquet(landing.table_path("ais_lines"))
+    for _ in range(2):
+        medallion.load_new_files(lake, landing, ["ais"])
+        rows = lake.table(pipeline.BRONZE_TABLES["ais"]).select("source_file", "line_no").collect()
+        assert sorted(map(tuple, rows)) == [("ais/a.json", 1), ("ais/a.json", 2), ("ais/b.json", 1), ("ais/c.json", 1)]
+    assert spark.table("bronze.ais_positions").count() == 4
+
+
+def test_path_that_lands_twice_loads_once(spark, tmp_path):
+    lake, landing = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "landing")
+    for _ in range(2):
+        lines_df(spark, _two_files()).write.mode("append").parquet(landing)
+        pipeline.drain([pipeline.start_landing_load(spark, landing, "ais", lake, str(tmp_path / "ckpt"))])
+        assert lake.count(pipeline.BRONZE_TABLES["ais"]) == 3
+
+
+def test_batch_build_leaves_the_streamed_table_whole(spark, tmp_path):
+    lake, ckpt = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "ckpt")
+    pipeline.load_lines(lake, lines_df(spark, _two_files()), "ais", "load-0")
+    assert len(_streamed(spark, lake, ckpt)) == 3
+    assert medallion.build(lake, medallion.SILVER_AIS) == 3
+    pipeline.load_lines(lake, lines_df(spark, [("ais/c.json", 1, _ais_line(4))]), "ais", "load-1")
+    assert len(_streamed(spark, lake, ckpt)) == 4

@@ -1,9 +1,11 @@
 """Named batch jobs over a landing area.
 
 Every job takes a ``SparkSession`` and the landing area's root path (the
-folder holding the ``*_lines.parquet`` tables) and returns a lazy DataFrame;
-nothing is collected. Jobs that store tables or models keep them under the
-session's checkpoint folder (see :mod:`voyagelake.session`).
+folder holding the ``*_lines.parquet`` tables) and returns a DataFrame. The
+loads, the Silver jobs, the delay analysis and the features write their table
+in the landing area's lake and return its stored rows, which are valid until
+the table is written again. Lakes and models are kept under the session's
+checkpoint folder (see :mod:`voyagelake.session`).
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from voyagelake.session import folder_exists, tune, workspace
 from voyagelake.sources import loads
 from voyagelake.sources.lake import Lake
 from voyagelake.sources.landing import LandingArea
+from voyagelake.streaming import pipeline
 
 ALL_SOURCES = ["ais", "weather", "schedules", "port_notices", "media"]
 
@@ -32,31 +35,52 @@ def _landing(spark: SparkSession, root: str) -> LandingArea:
     return LandingArea(spark, root)
 
 
+def lake_for(spark: SparkSession, root: str) -> Lake:
+    """The lake built from one landing area, kept under the checkpoint folder."""
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return Lake(spark, workspace(spark, f"lakes/{digest}"))
+
+
+def _loaded(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Load new files of one source into its Bronze table and quarantine; all rows of the table."""
+    lake = lake_for(spark, root)
+    medallion.load_new_files(lake, _landing(spark, root), [source])
+    return lake.table(pipeline.BRONZE_TABLES[source])
+
+
+def _rebuilt(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Replace one Silver table from all that has landed; its stored rows."""
+    lake = lake_for(spark, root)
+    medallion.load_new_files(lake, _landing(spark, root), [medallion.SILVER_BUILDS[table][0]])
+    medallion.build(lake, table)
+    return lake.table(table)
+
+
 # ---------------------------------------------------------------- Bronze loads
 
 def load_ais_json(spark: SparkSession, root: str) -> DataFrame:
     """Accepted AIS records: ``source_file, line_no, element_no, raw_payload``."""
-    return loads.load_ais(_landing(spark, root).lines("ais"))
+    return _loaded(spark, root, "ais")
 
 
 def load_weather_json(spark: SparkSession, root: str) -> DataFrame:
     """Accepted weather records: ``source_file, line_no, element_no, raw_payload``."""
-    return loads.load_weather(_landing(spark, root).lines("weather"))
+    return _loaded(spark, root, "weather")
 
 
 def load_schedules_csv(spark: SparkSession, root: str) -> DataFrame:
     """Accepted schedule lines with six typed columns."""
-    return loads.load_schedules(_landing(spark, root).lines("schedules"))
+    return _loaded(spark, root, "schedules")
 
 
 def load_port_notices(spark: SparkSession, root: str) -> DataFrame:
     """Accepted notice records with four typed fields."""
-    return loads.load_notices(_landing(spark, root).lines("port_notices"))
+    return _loaded(spark, root, "port_notices")
 
 
 def load_media_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Accepted media catalog records with four typed fields."""
-    return loads.load_media(_landing(spark, root).lines("media"))
+    return _loaded(spark, root, "media")
 
 
 def load_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -89,17 +113,17 @@ def silver_notices_enriched(landing: LandingArea) -> DataFrame:
 
 def flatten_ais(spark: SparkSession, root: str) -> DataFrame:
     """Typed positions: seven columns, every accepted record."""
-    return silver_ais(_landing(spark, root))
+    return _rebuilt(spark, root, medallion.SILVER_AIS)
 
 
 def flatten_weather(spark: SparkSession, root: str) -> DataFrame:
     """Typed weather observations: five columns, every accepted record."""
-    return silver_weather(_landing(spark, root))
+    return _rebuilt(spark, root, medallion.SILVER_WEATHER)
 
 
 def schedule_delay_hours(spark: SparkSession, root: str) -> DataFrame:
     """Schedules with the signed delay in whole hours."""
-    return silver_schedules(_landing(spark, root))
+    return _rebuilt(spark, root, medallion.SILVER_SCHEDULES)
 
 
 def null_key_check(spark: SparkSession, root: str) -> DataFrame:
@@ -212,13 +236,11 @@ def extract_delay_reason(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notices_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return silver_notices_enriched(_landing(spark, root))
+    return _rebuilt(spark, root, medallion.SILVER_NOTICES)
 
 
 def doc_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    return enrichment.check_vector_width(
-        enrichment.embed_notices(bronze_notices(_landing(spark, root)))
-    )
+    return _rebuilt(spark, root, medallion.SILVER_EMBEDDINGS)
 
 
 def join_embeddings_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -231,13 +253,7 @@ def join_embeddings_notices(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- Gold
 
 def voyage_delay_analysis(spark: SparkSession, root: str) -> DataFrame:
-    landing = _landing(spark, root)
-    return gold.delay_analysis(
-        silver_schedules(landing),
-        silver_ais(landing),
-        silver_weather(landing),
-        silver_notices_enriched(landing),
-    )
+    return medallion.build_analysis(lake_for(spark, root), _landing(spark, root))
 
 
 def delayed_voyages_by_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +261,12 @@ def delayed_voyages_by_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_category_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return gold.category_breakdown(gold.delayed(voyage_delay_analysis(spark, root)))
+    return gold.category_breakdown(
+        *medallion.current(
+            lake_for(spark, root), _landing(spark, root),
+            medallion.SILVER_SCHEDULES, medallion.SILVER_WEATHER, medallion.SILVER_NOTICES,
+        )
+    )
 
 
 def delay_risk_score(spark: SparkSession, root: str) -> DataFrame:
@@ -261,10 +282,7 @@ def weather_risk_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_features(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    landing = _landing(spark, root)
-    return gold.delay_features(
-        silver_schedules(landing), silver_weather(landing), bronze_notices(landing), as_of
-    )
+    return medallion.build_features(lake_for(spark, root), _landing(spark, root), as_of)
 
 
 def filter_upcoming(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -272,7 +290,8 @@ def filter_upcoming(spark: SparkSession, root: str, as_of: dt.datetime | str | N
 
 
 def training_view(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    return gold.training_data(delay_features(spark, root, as_of))
+    delay_features(spark, root, as_of)
+    return spark.table(medallion.TRAINING_VIEW)
 
 
 # ---------------------------------------------------------------- search
@@ -392,17 +411,9 @@ def evaluate_delay_model(spark: SparkSession, root: str, as_of: dt.datetime | st
 
 # ---------------------------------------------------------------- whole-lake runs
 
-def lake_for(spark: SparkSession, root: str) -> Lake:
-    """The lake built from one landing area, kept under the checkpoint folder."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return Lake(spark, workspace(spark, f"lakes/{digest}"))
-
-
 def silver_row_audit(spark: SparkSession, root: str) -> DataFrame:
     """Load new landed files, rebuild Silver in order and report row counts per step."""
-    landing = _landing(spark, root)
-    lake = lake_for(spark, root)
-    lake.create_layers()
+    landing, lake = _landing(spark, root), lake_for(spark, root)
     medallion.load_new_files(lake, landing, ["ais", "schedules", "weather"])
     return medallion.build_silver(lake)
 

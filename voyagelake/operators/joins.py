@@ -10,7 +10,7 @@ Keys compare as exact strings and null keys never match (plain equality).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -179,48 +179,45 @@ def join_route_history(schedules: DataFrame, routes: DataFrame) -> DataFrame:
     return schedules.join(routes, ["origin_port", "destination_port"], "left")
 
 
-def _port_key(port: Column) -> Column:
-    """A never-null join key that keeps a null port apart from every real code."""
-    return F.struct(port.isNull().alias("missing"), F.coalesce(port, F.lit("")).alias("code"))
+# The most notices that one join key holds. A port with more has several keys,
+# and each voyage to it is repeated once for every key.
+NOTICES_PER_KEY = 1_000
 
 
 def join_notices(
     voyages: DataFrame,
     notices: DataFrame,
     notice_columns: list[str],
-    voyage_ports: DataFrame | None = None,
+    per_key: int = NOTICES_PER_KEY,
 ) -> DataFrame:
-    """Every voyage paired with every notice of its destination port.
-
-    Gives the rows of a left outer join (a voyage whose port has no notice,
-    or whose port is null, gets one row with null notice columns) as a
-    single inner equi-join: the notice side is extended with one null-notice
-    row for each voyage port that has no notice. The voyage side is read
-    once, and the inner form lets adaptive execution split a hot port on
-    either side - a hub with a third of all voyages, or a port with a third
-    of all notices, becomes several tasks instead of one.
-
-    ``voyage_ports`` is any frame with the voyages' ``destination_port``
-    column (for example the schedules alone), used to find ports without a
-    notice; by default it is taken from ``voyages``.
+    """Every voyage with every notice of its destination port, as a left join.
+
+    A voyage whose port has no notice, or whose port is null, gets one row
+    with null notice columns. Equal notices travel as one row with a count.
+    The notices of a busy port are split into pieces of about ``per_key``, so
+    that its pairs are made by many tasks, however few bytes the two sides hold.
     """
-    key = "_port_key"
-    real = notices.where(F.col("port_code").isNotNull()).select(
-        _port_key(F.col("port_code")).alias(key), *notice_columns
+    port = F.col("port_code").alias("destination_port")
+    counted = (
+        notices.where(F.col("port_code").isNotNull())
+        .select(port, *notice_columns)
+        .groupBy("destination_port", *notice_columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    ports = (voyage_ports if voyage_ports is not None else voyages).select(
-        _port_key(F.col("destination_port")).alias(key)
-    ).distinct()
-    without_notice = ports.join(real.select(key).distinct(), key, "left_anti")
-    types = dict(notices.dtypes)
-    placeholders = without_notice.select(
-        key, *[F.lit(None).cast(types[c]).alias(c) for c in notice_columns]
+    pieces = counted.groupBy("destination_port").agg(F.ceil(F.sum("_copies") / per_key).alias("_pieces"))
+    split = (
+        counted.withColumn("_part", F.explode(F.expr(f"sequence(0, (_copies - 1) div {per_key})")))
+        .withColumn("_copies", F.least(F.lit(per_key), F.col("_copies") - F.col("_part") * per_key))
+        .join(pieces, "destination_port")
+        .withColumn("_piece", F.pmod(F.xxhash64(*notice_columns, "_part"), F.col("_pieces")))
+        .drop("_part", "_pieces")
     )
-    right = real.unionByName(placeholders)
+    filled = split.select("destination_port", "_piece").distinct()
     return (
-        voyages.withColumn(key, _port_key(F.col("destination_port")))
-        .join(right, key, "inner")
-        .drop(key)
+        voyages.join(filled, "destination_port", "left")
+        .join(split, ["destination_port", "_piece"], "left")
+        .withColumn("_copy", F.explode(F.expr("sequence(1, coalesce(_copies, 1))")))
+        .drop("_piece", "_copies", "_copy")
     )
 
 

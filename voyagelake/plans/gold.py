@@ -52,27 +52,12 @@ def delay_analysis(
     vessels = ais_by_vessel(ais.select("vessel_mmsi", "vessel_name", "speed_knots")).select(
         "vessel_mmsi", "vessel_name"
     )
-    wx = weather_by_voyage(weather.select("voyage_id", "wind_speed_knots", "wave_height_m"))
-    ports = notices_by_port(enriched.select("port_code"))
     voyages = schedules.select("voyage_id", "vessel_mmsi", "destination_port", "delay_hours")
-    voyages = join_port_queue(join_weather(join_vessel(voyages, vessels), wx), ports)
-    scored = voyages.select(
-        "voyage_id",
-        "vessel_name",
-        "delay_hours",
-        "avg_wind_speed",
-        "max_wave_height",
-        "port_queue_depth",
-        "destination_port",
-        delay_risk(F.col("delay_hours"), F.col("max_wave_height"), F.col("port_queue_depth")).alias(
-            "predicted_risk_score"
-        ),
-    )
+    scored = with_risk(join_vessel(voyages, vessels), weather, enriched)
     fanned = join_notices(
         scored,
         enriched.select("port_code", *NOTICE_COLUMNS),
         NOTICE_COLUMNS,
-        voyage_ports=schedules.select("destination_port"),
     )
     return fanned.select(
         "voyage_id",
@@ -136,12 +121,23 @@ def delayed_by_risk(analysis: DataFrame) -> DataFrame:
     ).orderBy(F.col("predicted_risk_score").desc())
 
 
-def category_breakdown(late_rows: DataFrame) -> DataFrame:
-    """Per delay category (null its own group): rows, distinct voyages and mean risk."""
-    return late_rows.groupBy("delay_category").agg(
-        F.count(F.lit(1)).alias("analysis_rows"),
+def category_breakdown(schedules: DataFrame, weather: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Late rows of the delay analysis per delay category (null its own group): rows, distinct voyages, mean risk.
+
+    Notices are counted per port and category first, so a late voyage meets
+    a few counts instead of every notice of its port.
+    """
+    notices = (
+        enriched.where(F.col("port_code").isNotNull())
+        .groupBy(F.col("port_code").alias("destination_port"), "delay_category")
+        .agg(F.count(F.lit(1)).alias("notices"))
+    )
+    late = with_risk(delayed(schedules.select("voyage_id", "destination_port", "delay_hours")), weather, enriched)
+    rows = F.coalesce(F.col("notices"), F.lit(1))
+    return late.join(notices, "destination_port", "left").groupBy("delay_category").agg(
+        F.sum(rows).alias("analysis_rows"),
         F.countDistinct("voyage_id").alias("voyages"),
-        F.avg("predicted_risk_score").alias("avg_risk_score"),
+        (F.sum(rows * F.col("predicted_risk_score")) / F.sum(rows)).alias("avg_risk_score"),
     )
 
 
@@ -221,23 +217,22 @@ LEFT JOIN notices_by_port q ON s.destination_port = q.port_code
 """
 
 
-def risk_scores(schedules: DataFrame, weather: DataFrame, notices: DataFrame) -> DataFrame:
-    """Per schedule row, without the notice fan-out: delay, worst wave, port depth and risk."""
+def with_risk(voyages: DataFrame, weather: DataFrame, notices: DataFrame) -> DataFrame:
+    """Voyages with their weather, their port's queue and the delay risk that follows."""
     wx = weather_by_voyage(weather.select("voyage_id", "wind_speed_knots", "wave_height_m"))
     ports = notices_by_port(notices.select("port_code"))
-    base = schedules.select("voyage_id", "destination_port", "delay_hours")
-    joined = join_port_queue(join_weather(base, wx), ports)
-    return joined.select(
-        "voyage_id",
-        "delay_hours",
-        "max_wave_height",
-        "port_queue_depth",
-        delay_risk(F.col("delay_hours"), F.col("max_wave_height"), F.col("port_queue_depth")).alias(
-            "predicted_risk_score"
-        ),
+    return join_port_queue(join_weather(voyages, wx), ports).withColumn(
+        "predicted_risk_score",
+        delay_risk(F.col("delay_hours"), F.col("max_wave_height"), F.col("port_queue_depth")),
     )
 
 
+def risk_scores(schedules: DataFrame, weather: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per schedule row, without the notice fan-out: delay, worst wave, port depth and risk."""
+    scored = with_risk(schedules.select("voyage_id", "destination_port", "delay_hours"), weather, notices)
+    return scored.select("voyage_id", "delay_hours", "max_wave_height", "port_queue_depth", "predicted_risk_score")
+
+
 # Per-schedule weather risk in plain SQL over ``schedule_lines`` and
 # ``weather_lines``: the two loads, the weather rollup, the capped score.
 WEATHER_RISK_SCORE_SQL = r"""WITH schedule_fields AS (

@@ -1,16 +1,17 @@
-"""Whole-lake batch runs: Bronze loads, the Silver build with its row audit, and Gold.
+"""Whole-lake batch runs: Bronze loads, the Silver builds with their row audit, and Gold.
 
-Loads are incremental: a ledger of loaded data files per source (written by
-the same code the streaming load uses) excludes files already loaded, so a
-re-run over the same landing area loads nothing twice. Silver and Gold are
-replaced whole. A failing step raises, which stops the later steps; earlier
-writes stay in place.
+Loads are incremental: a ledger of claimed data files per source (shared with
+the streaming load) leaves out files already loaded, so a re-run over the same
+landing area loads nothing twice, and a run after a crash first finishes the
+load that was cut off. One loader at a time may work on a source. Silver and
+Gold are replaced whole. A failing step raises, which stops the later steps;
+earlier writes stay in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,32 +24,61 @@ from voyagelake.streaming import pipeline
 
 SOURCES = ["ais", "weather", "schedules", "port_notices", "media"]
 
+SILVER_AIS = pipeline.SILVER_TABLES["ais"]
+SILVER_SCHEDULES = pipeline.SILVER_TABLES["schedules"]
+SILVER_NOTICES = pipeline.SILVER_TABLES["port_notices"]
 SILVER_WEATHER = "silver.weather"
 SILVER_EMBEDDINGS = "silver.doc_embeddings"
 GOLD_FEATURES = "gold.delay_features"
+TRAINING_VIEW = "gold.delay_training"
 
-# Silver steps in build order: (step name, Bronze source table, Silver target).
-SILVER_STEPS = [
-    ("AIS flatten", pipeline.BRONZE_TABLES["ais"], pipeline.SILVER_TABLES["ais"]),
-    ("Schedules", pipeline.BRONZE_TABLES["schedules"], pipeline.SILVER_TABLES["schedules"]),
-    ("Weather flatten", pipeline.BRONZE_TABLES["weather"], SILVER_WEATHER),
-]
-SILVER_BUILDERS = {
-    "AIS flatten": silver.flatten_ais,
-    "Schedules": silver.with_delay_hours,
-    "Weather flatten": silver.flatten_weather,
+# Silver table -> (source, how its rows are made from the source's Bronze rows).
+SILVER_BUILDS = {
+    SILVER_AIS: ("ais", silver.flatten_ais),
+    SILVER_SCHEDULES: ("schedules", silver.with_delay_hours),
+    SILVER_WEATHER: ("weather", silver.flatten_weather),
+    SILVER_NOTICES: ("port_notices", enrichment.enrich_notices),
+    SILVER_EMBEDDINGS: ("port_notices", lambda notices: enrichment.check_vector_width(enrichment.embed_notices(notices))),
 }
+# The audited steps, in build order.
+AUDITED = {"AIS flatten": SILVER_AIS, "Schedules": SILVER_SCHEDULES, "Weather flatten": SILVER_WEATHER}
+BATCH_LOAD = "run-"
 
 
 def load_new_files(lake: Lake, landing: LandingArea, sources: list[str] = SOURCES) -> None:
-    """Load landed files not yet in each source's ledger into Bronze."""
-    batch_id = time.time_ns() // 1000
+    """Load landed files that no earlier load has claimed into Bronze."""
     for source in sources:
         lines = landing.lines(source)
-        ledger = pipeline.files_table(source)
-        if lake.exists(ledger):
-            lines = lines.join(lake.table(ledger).select("source_file").distinct(), "source_file", "left_anti")
-        pipeline.load_lines(lake, lines, source, batch_id)
+        bronze = pipeline.BRONZE_TABLES[source]
+        cut_off = lake.batches(pipeline.files_table(source)) - lake.batches(bronze)
+        for batch_id in sorted(b for b in cut_off if b.startswith(BATCH_LOAD)):
+            pipeline.load_lines(lake, lines, source, batch_id)
+        # The first load also writes a table without rows.
+        if not lake.exists(bronze) or not pipeline.new_files(lake, lines, source).isEmpty():
+            pipeline.load_lines(lake, lines, source, BATCH_LOAD + uuid.uuid4().hex)
+        lake.publish(bronze)
+
+
+def replace(lake: Lake, df: DataFrame, table: str) -> int:
+    """Replace a table whole and publish it; the number of rows written."""
+    rows = lake.overwrite(df, table)
+    lake.publish(table)
+    return rows
+
+
+def build(lake: Lake, table: str) -> int:
+    """Replace one Silver table with the typed rows of its Bronze table; the number of rows written."""
+    source, typed = SILVER_BUILDS[table]
+    return replace(lake, typed(lake.table(pipeline.BRONZE_TABLES[source])), table)
+
+
+def current(lake: Lake, landing: LandingArea, *tables: str) -> list[DataFrame]:
+    """Silver tables with all that has landed; only those older than their Bronze table are built again."""
+    load_new_files(lake, landing, sorted({SILVER_BUILDS[t][0] for t in tables}))
+    for table in tables:
+        if lake.written_at(table) <= lake.written_at(pipeline.BRONZE_TABLES[SILVER_BUILDS[table][0]]):
+            build(lake, table)
+    return [lake.table(t) for t in tables]
 
 
 def build_silver(lake: Lake) -> DataFrame:
@@ -57,39 +87,37 @@ def build_silver(lake: Lake) -> DataFrame:
     Returns ``step, source_rows, target_rows`` in step order.
     """
     rows = []
-    for step, source, target in SILVER_STEPS:
-        source_rows = lake.count(source)
-        lake.overwrite(SILVER_BUILDERS[step](lake.table(source)), target)
+    for step, target in AUDITED.items():
+        source_rows = lake.count(pipeline.BRONZE_TABLES[SILVER_BUILDS[target][0]])
+        build(lake, target)
         rows.append((step, source_rows, lake.count(target)))
     return lake.spark.createDataFrame(rows, "step string, source_rows bigint, target_rows bigint")
 
 
+def build_analysis(lake: Lake, landing: LandingArea) -> DataFrame:
+    """Replace the Gold delay analysis from current Silver tables; its stored rows."""
+    schedules, ais, weather, notices = current(lake, landing, SILVER_SCHEDULES, SILVER_AIS, SILVER_WEATHER, SILVER_NOTICES)
+    replace(lake, gold.delay_analysis(schedules, ais, weather, notices), pipeline.GOLD_ANALYSIS)
+    return lake.table(pipeline.GOLD_ANALYSIS)
+
+
+def build_features(lake: Lake, landing: LandingArea, as_of: dt.datetime | str | None) -> DataFrame:
+    """Replace the Gold feature table and its training view; the stored features."""
+    schedules, weather, notices = current(lake, landing, SILVER_SCHEDULES, SILVER_WEATHER, SILVER_NOTICES)
+    replace(lake, gold.delay_features(schedules, weather, notices, as_of), GOLD_FEATURES)
+    columns = ", ".join(gold.training_data(lake.table(GOLD_FEATURES)).columns)
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {TRAINING_VIEW} AS SELECT {columns} FROM {GOLD_FEATURES}")
+    return lake.table(GOLD_FEATURES)
+
+
 def refresh(lake: Lake, landing: LandingArea, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Run the lake from landed files to Gold; return each written table's row count."""
-    lake.create_layers()
     load_new_files(lake, landing)
-    build_silver(lake)
-    notices = lake.table(pipeline.BRONZE_TABLES["port_notices"])
-    lake.overwrite(enrichment.enrich_notices(notices), pipeline.SILVER_TABLES["port_notices"])
-    lake.overwrite(enrichment.check_vector_width(enrichment.embed_notices(notices)), SILVER_EMBEDDINGS)
-    schedules = lake.table(pipeline.SILVER_TABLES["schedules"])
-    weather = lake.table(SILVER_WEATHER)
-    enriched = lake.table(pipeline.SILVER_TABLES["port_notices"])
-    lake.overwrite(
-        gold.delay_analysis(schedules, lake.table(pipeline.SILVER_TABLES["ais"]), weather, enriched),
-        pipeline.GOLD_ANALYSIS,
-    )
-    lake.overwrite(gold.delay_features(schedules, weather, enriched, as_of), GOLD_FEATURES)
-    tables = [
-        *[pipeline.BRONZE_TABLES[s] for s in SOURCES],
-        pipeline.SILVER_TABLES["ais"],
-        pipeline.SILVER_TABLES["schedules"],
-        SILVER_WEATHER,
-        pipeline.SILVER_TABLES["port_notices"],
-        SILVER_EMBEDDINGS,
-        pipeline.GOLD_ANALYSIS,
-        GOLD_FEATURES,
-    ]
+    for table in SILVER_BUILDS:
+        build(lake, table)
+    build_analysis(lake, landing)
+    build_features(lake, landing, as_of)
+    tables = [*[pipeline.BRONZE_TABLES[s] for s in SOURCES], *SILVER_BUILDS, pipeline.GOLD_ANALYSIS, GOLD_FEATURES]
     counts = [(t, lake.count(t)) for t in tables]
     return lake.spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
         "row_count", F.col("row_count").cast("long")

@@ -49,7 +49,26 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/voyagelake/{name}"
 
 
+def _located(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system that holds it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its own file system, whichever that is."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    folder, files = _located(spark, path)
+    return files.exists(folder)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist yet."""
+    folder, files = _located(spark, source)
+    if not files.rename(folder, _located(spark, target)[0]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def matches(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Paths that match a glob pattern, with the time of their last change in milliseconds."""
+    path, files = _located(spark, pattern)
+    return {f.getPath().toString(): f.getModificationTime() for f in files.globStatus(path) or []}

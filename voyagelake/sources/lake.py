@@ -2,28 +2,30 @@
 
 A :class:`Lake` lives under one root path (normally below the cluster's
 shared checkpoint folder). Tables are path-based, so their data outlives any
-session; ``register`` also exposes them in the session catalog as
+session; ``publish`` also makes them readable by name, as
 ``bronze.<name>`` and so on.
 
-Bronze tables are append-only and written in per-load folders
-(``load_batch=<id>``). Re-running a load for the same id replaces only that
-folder, which makes stream micro-batch replays idempotent. Silver and Gold
-tables are replaced whole on every build; that replacement is not atomic for
-concurrent readers.
+Bronze tables are append-only and hold one folder per load
+(``load_batch=<id>``). A load is written aside and then renamed into place:
+readers and change feeds see all of it or nothing, and repeating a load that
+is already there changes nothing. This needs storage with an atomic folder
+rename, such as HDFS. Silver and Gold tables are replaced whole on every
+build; that replacement is not atomic for concurrent readers.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from voyagelake.session import folder_exists, matches, move_folder
+
 LAYERS = ("bronze", "silver", "gold")
 BATCH_COLUMN = "load_batch"
-from voyagelake.session import folder_exists
-
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,27 @@ class Lake:
         df = self.spark.read.parquet(self.path(table))
         return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
 
-    def append_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
-        """Write ``df`` as load ``batch_id`` of an append-only table (replacing that load only)."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={int(batch_id)}")
+    def batch_path(self, table: str, batch_id: str) -> str:
+        return f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
+
+    def append_batch(self, df: DataFrame, table: str, batch_id: str) -> None:
+        """Add ``df`` as load ``batch_id`` of an append-only table, unless that load is already there."""
+        target = self.batch_path(table, batch_id)
+        if folder_exists(self.spark, target):
+            return
+        # Names that start with an underscore are invisible to Spark's readers.
+        staged = f"{self.path(table)}/_staged-{uuid.uuid4().hex}"
+        df.write.parquet(staged)
+        move_folder(self.spark, staged, target)
+
+    def batches(self, table: str) -> set[str]:
+        """The loads that an append-only table holds."""
+        return {p.rpartition("=")[2] for p in matches(self.spark, self.batch_path(table, "*"))}
+
+    def written_at(self, table: str) -> int:
+        """When a table last changed, in milliseconds; 0 for a table that is not there."""
+        written = [f"{self.path(table)}/_SUCCESS", f"{self.batch_path(table, '*')}/_SUCCESS"]
+        return max((t for w in written for t in matches(self.spark, w).values()), default=0)
 
     def overwrite(self, df: DataFrame, table: str) -> int:
         """Replace a table with ``df`` and return the number of rows written."""
@@ -72,9 +92,8 @@ class Lake:
     def count(self, table: str) -> int:
         return self.table(table).count() if self.exists(table) else 0
 
-    def register(self, table: str) -> None:
-        """Expose a table in the session catalog under its layer name."""
+    def publish(self, table: str) -> None:
+        """Make a table readable by its name in the session's catalog."""
         self.create_layers()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(table)}'"
-        )
+        columns = ", ".join(f"`{c}`" for c in self.table(table).columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{self.path(table)}`")

@@ -3,13 +3,12 @@
 Flow, each step its own streaming query with its own checkpoint:
 
 1. **Landing -> Bronze** (:func:`start_landing_load`): a file stream over a
-   landing folder of line files. Each micro-batch is parsed once, accepted
-   records are appended to the source's Bronze table, refusals to its
-   quarantine and the batch's data-file paths to a file ledger, each in a
-   folder named after the batch id, so a replayed batch replaces its own
-   output instead of doubling it. The stream's checkpoint remembers which
-   files were seen: every file is loaded once across stops and restarts,
-   late files included, and stray files are skipped by name.
+   landing folder of line files. Each micro-batch first claims its new
+   data-file paths in a ledger, then parses their lines once into the source's
+   quarantine and Bronze table. Each write is one named load that happens
+   once, so a micro-batch that is repeated after a crash finishes what is
+   missing. A path that lands again is not loaded again. The lines of one file
+   must therefore become visible together.
 2. **Change feeds** (:func:`change_feed`): a file stream over an append-only
    Bronze table delivers each appended row once.
 3. **Silver streams** (:func:`start_silver_stream`): a change feed typed with
@@ -52,6 +51,9 @@ SILVER_TABLES = {
     "schedules": "silver.vessel_schedules",
     "port_notices": "silver.port_notices_enriched",
 }
+# The streams keep tables of their own: a batch build replaces its tables
+# whole, which would break the log of a stream that appends to them.
+STREAMED_TABLES = {source: f"{table}_streamed" for source, table in SILVER_TABLES.items()}
 
 GOLD_ANALYSIS = "gold.voyage_delay_analysis"
 EVERY_FIVE_MINUTES = {"processingTime": "5 minutes"}
@@ -66,21 +68,29 @@ def files_table(source: str) -> str:
     return f"bronze.loaded_files_{source}"
 
 
-def load_lines(lake: Lake, lines: DataFrame, source: str, batch_id: int) -> None:
-    """Load one batch of landed lines of ``source`` into Bronze, quarantine and ledger.
+def load_lines(lake: Lake, lines: DataFrame, source: str, batch_id: str) -> None:
+    """Load the new files among landed lines of ``source`` into Bronze and quarantine, once per ``batch_id``.
 
-    The candidates are parsed once and kept for the three writes.
+    The candidates are parsed once and kept for both writes.
     """
-    candidates = loads.candidates(lines, source).persist()
+    ledger = files_table(source)
+    lake.append_batch(new_files(lake, lines, source), ledger, batch_id)
+    claimed = lake.spark.read.parquet(lake.batch_path(ledger, batch_id))
+    candidates = loads.candidates(lines.join(claimed, "source_file", "left_semi"), source).persist()
     try:
-        lake.append_batch(loads.accepted(candidates, source), BRONZE_TABLES[source], batch_id)
         lake.append_batch(loads.rejected(candidates, source), rejects_table(source), batch_id)
-        files = data_files_only(lines, source).select("source_file").distinct()
-        lake.append_batch(files, files_table(source), batch_id)
+        lake.append_batch(loads.accepted(candidates, source), BRONZE_TABLES[source], batch_id)
     finally:
         candidates.unpersist()
 
 
+def new_files(lake: Lake, lines: DataFrame, source: str) -> DataFrame:
+    """The data files among landed lines that no load has claimed yet."""
+    files = data_files_only(lines, source).select("source_file").distinct()
+    ledger = files_table(source)
+    return files.join(lake.table(ledger), "source_file", "left_anti") if lake.exists(ledger) else files
+
+
 def landing_stream(spark: SparkSession, path: str) -> DataFrame:
     """A streaming line table over a landing folder of line files (Parquet)."""
     return spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", NO_AGE_LIMIT).parquet(path)
@@ -97,7 +107,9 @@ def start_landing_load(
     """Stream newly landed files of ``source`` into Bronze (see module docs)."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        load_lines(lake, batch, source, batch_id)
+        # The stream's own id keeps its batches apart from those of other loads into the same lake.
+        stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        load_lines(lake, batch, source, f"{stream}-{batch_id}")
 
     return (
         landing_stream(spark, landing_path)
@@ -130,11 +142,11 @@ def start_silver_stream(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append the typed form of new Bronze rows of ``source`` to its Silver table."""
+    """Append the typed form of new Bronze rows of ``source`` to its streamed Silver table."""
     typed = SILVER_STEPS[source](change_feed(lake, BRONZE_TABLES[source]))
     return (
         typed.writeStream.format("parquet")
-        .option("path", lake.path(SILVER_TABLES[source]))
+        .option("path", lake.path(STREAMED_TABLES[source]))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or DRAIN))
@@ -157,10 +169,10 @@ def rebuild_gold(lake: Lake) -> int:
     """Recompute the delay analysis from all Silver rows and replace the Gold table."""
     weather = silver.flatten_weather(lake.table(BRONZE_TABLES["weather"]))
     analysis = gold.delay_analysis(
-        lake.table(SILVER_TABLES["schedules"]),
-        lake.table(SILVER_TABLES["ais"]),
+        lake.table(STREAMED_TABLES["schedules"]),
+        lake.table(STREAMED_TABLES["ais"]),
         weather,
-        lake.table(SILVER_TABLES["port_notices"]),
+        lake.table(STREAMED_TABLES["port_notices"]),
     )
     return lake.overwrite(analysis, GOLD_ANALYSIS)
 
@@ -171,7 +183,7 @@ def start_gold_refresh(lake: Lake, checkpoint: str, trigger: dict | None = None)
     Use ``{"processingTime": "15 minutes"}`` or shorter to stay within the
     15-minute freshness target.
     """
-    feeds = [change_feed(lake, t).select(F.lit(1).alias("changed")) for t in SILVER_TABLES.values()]
+    feeds = [change_feed(lake, t).select(F.lit(1).alias("changed")) for t in STREAMED_TABLES.values()]
     feeds.append(change_feed(lake, BRONZE_TABLES["weather"]).select(F.lit(1).alias("changed")))
     changes = feeds[0]
     for f in feeds[1:]:
@@ -211,7 +223,7 @@ def refresh_once(
     ])
     present = [s for s in SILVER_STEPS if lake.exists(BRONZE_TABLES[s])]
     drain([start_silver_stream(lake, s, f"{checkpoints}/silver_{s}", DRAIN) for s in present])
-    if all(lake.exists(SILVER_TABLES[s]) for s in SILVER_STEPS) and lake.exists(BRONZE_TABLES["weather"]):
+    if all(lake.exists(STREAMED_TABLES[s]) for s in SILVER_STEPS) and lake.exists(BRONZE_TABLES["weather"]):
         drain([start_gold_refresh(lake, f"{checkpoints}/gold", DRAIN)])
 
 
