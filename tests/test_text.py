@@ -85,3 +85,17 @@ def test_embedding_properties(spark):
         return sum(p * q for p, q in zip(x, y))
 
     assert cos(vec["a"], vec["g"]) > cos(vec["a"], vec["c"])
+
+
+def test_summary_keeps_whole_sentences_and_clauses(spark):
+    # Made-up notices.
+    plain = "The harbour office moved to the upper quay " + "and stays there " * 12 + "until May."
+    closed = "The north berth is closed due to fog " + "and heavy swell " * 12 + "today."
+    clauses = ", ".join(f"ships of line {i} wait in the roads" for i in range(30)) + ", because of a strike."
+    texts = [f"{plain} {closed}", clauses, "词" * 600, f"{plain}\n{plain}\n{closed}\n{closed} Then the pilots left."]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", summarize(F.col("t")).alias("s"))
+    found = {r.i: r.s for r in rows.collect()}
+    assert found[0] == closed
+    assert found[1].endswith("because of a strike.") and all(c in clauses for c in found[1].split(", "))
+    assert all(0 < len(found[i]) < len(t) for i, t in enumerate(texts))
+    assert found[3] == f"{plain} {closed}"

@@ -9,6 +9,8 @@ same input and output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,36 +86,55 @@ SUMMARY_SIGNAL_RE = (
     r"failure\w*|customs|strike\w*|waiting|queue\w*|berth\w*|restrict\w*)\b"
 )
 
-SUMMARY_MAX_CHARS = 400
 SUMMARY_SENTENCES = 2
+# A sentence with more characters is taken clause by clause.
+LONG_SENTENCE = 400
+SENTENCE_END_RE = r"(?<=[.!?])\s+|(?<=[。！？])|[\r\n]+"
+CLAUSE_END_RE = r"(?<=[,;:])\s+|(?<=[，；：、])"
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def summarize(text: Column, n: int = SUMMARY_SENTENCES, max_chars: int = SUMMARY_MAX_CHARS) -> Column:
+def summarize(text: Column, n: int = SUMMARY_SENTENCES, long: int = LONG_SENTENCE) -> Column:
     """Extractive summary: the ``n`` most informative distinct sentences in text order.
 
     Sentences are scored by how many disruption words they hold; ties keep
     the earlier sentence, and a text without such words keeps its lead.
-    Repeated sentences count once. The result is cut at a word boundary to
-    about ``max_chars`` characters, so a long notice always gets a shorter
-    summary. Null for null, empty or white-space-only text.
+    Repeated sentences count once. Sentences of more than ``long`` characters
+    are taken by whole clauses. A text of more than ``long`` characters always
+    loses at least one sentence or clause; one without any break is cut after
+    a word. Null for null, empty or white-space-only text.
     """
-    pieces = F.split(text, r"(?<=[.!?])\s+|[\r\n]+")
-    sentences = F.array_distinct(
-        F.filter(F.transform(pieces, lambda s: _strip(s)), lambda s: s != "")
-    )
-    scored = F.transform(
-        sentences,
-        lambda s, i: F.struct(
-            (-F.regexp_count(s, F.lit(SUMMARY_SIGNAL_RE))).alias("neg_score"),
-            i.alias("pos"),
-            s.alias("sentence"),
-        ),
+    sentences = F.transform(F.split(text, SENTENCE_END_RE), lambda s: _strip(s))
+    clauses = F.flatten(
+        F.transform(
+            sentences,
+            lambda s: F.when(F.length(s) <= long, F.array(s)).otherwise(
+                F.transform(F.split(s, CLAUSE_END_RE), lambda c: _strip(c))
+            ),
+        )
     )
-    best = F.slice(F.array_sort(scored), 1, n)
-    in_order = F.array_sort(F.transform(best, lambda x: F.struct(x["pos"].alias("pos"), x["sentence"].alias("sentence"))))
-    joined = F.array_join(F.transform(in_order, lambda x: x["sentence"]), " ")
-    cut = F.substring(joined, 1, max_chars)
-    at_word = F.regexp_replace(cut, r"(?U)\s+\S*$", "")
-    shortened = F.concat(F.when(at_word != "", at_word).otherwise(cut), F.lit(" …"))
-    summary = F.when(F.length(joined) <= max_chars, joined).otherwise(shortened)
-    return F.when(~is_blank(text), summary)
+    parts = F.array_distinct(F.filter(clauses, lambda s: s != ""))
+
+    def best(parts: Column) -> Column:
+        scored = F.transform(
+            parts,
+            lambda s, i: F.struct(
+                (-F.regexp_count(s, F.lit(SUMMARY_SIGNAL_RE))).alias("neg_score"),
+                i.alias("pos"),
+                s.alias("part"),
+            ),
+        )
+        fewer = F.greatest(F.lit(1), F.least(F.lit(n), F.size(parts) - 1))
+        chosen = F.slice(F.array_sort(scored), 1, F.when(F.length(text) > long, fewer).otherwise(n))
+        in_order = F.array_sort(F.transform(chosen, lambda x: F.struct(x["pos"].alias("pos"), x["part"].alias("part"))))
+        joined = F.array_join(F.transform(in_order, lambda x: x["part"]), " ")
+        start = F.substring(joined, 1, long)
+        at_word = F.regexp_replace(start, r"(?U)\s+\S*$", "")
+        unbroken = (F.size(parts) == 1) & (F.length(joined) > long)
+        return F.when(unbroken, F.concat(F.when(at_word != "", at_word).otherwise(start), F.lit(" …"))).otherwise(joined)
+
+    return F.when(~is_blank(text), _once(parts, best))
