@@ -43,6 +43,22 @@ def test_equals_brute_force(spark):
         assert found == expected(docs, edits, 15)
 
 
+def test_long_lines_may_differ_in_more_places(spark):
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("abcde ", k=rng.choice([20, 39, 41, 79, 81, 83, 160, 170]))) for _ in range(20)]
+    docs = [(i, "\n".join(edited(rng, rng.choice(lines), rng.randint(0, 5)) for _ in range(4))) for i in range(40)]
+    earlier, drop = [], {}
+    for doc_id, text in docs:
+        for at, line in enumerate(text.split("\n")):
+            if len(line.strip()) >= 20:
+                allowed = lambda e: 1 + sum(min(len(line), len(e)) >= n for n in (40, 80, 160))
+                if any(distance(line, e) <= allowed(e) for e in earlier if abs(len(line) - len(e)) <= 4):
+                    drop.setdefault(doc_id, set()).add(at)
+                earlier.append(line)
+    found = {r.doc_id: set(r["drop"]) for r in repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert found == drop
+
+
 def test_letter_counts(spark):
     table = spark.createDataFrame([("tear", "tar"), ("rate", "rbte"), ("nnn", "iii")], "x string, y string")
     apart = table.select(counts_apart(letter_counts(F.col("x")), letter_counts(F.col("y"))).alias("n"))

@@ -1,11 +1,12 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
-Equal lines meet by their hash. Lines within ``max_edits`` edits are found by
-the pigeonhole rule: cut into ``max_edits + 1`` segments, a line keeps at least
-one segment whole in any line that near, at a place that the two lengths bound.
-So each distinct line is indexed by its segments and looks up those substrings
-of its own that could be another line's segment. Banded edit distance checks
-the pairs found.
+Equal lines meet by their hash. How many edits still make a copy depends on the
+length: one in the shortest lines, one more each time the length doubles. Near
+lines are found by the pigeonhole rule: of ``edits + 1`` segments of a line, at
+least one stays whole in any line that near, and the edits before it bound how far
+it moves. All lines of a length band are cut on the same grid, so a line looks up
+its own substrings near those places whatever the other line's exact length.
+Banded edit distance checks the pairs found.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from voyagelake.llm.frames import BLANKS, bind, broadcast_if_small, stored
 
-MAX_EDITS = 1
 # Shorter lines (brackets, headings, "Yes.") repeat without being copies.
 MIN_CHARS = 20
 
@@ -24,38 +24,52 @@ COUNTED_LETTERS = "aeinrt"
 COUNT_BITS = 10
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` of a line; the last ones take the remainder."""
-    count = edits + 1
-    base, extra = F.floor(length / count), length % count
-    longer_before = F.greatest(F.lit(0), i - (count - extra))
-    return i * base + longer_before, base + F.when(F.lit(i) >= count - extra, 1).otherwise(0)
+def length_band(length: Column, min_chars: int) -> Column:
+    """How often a length has doubled from ``min_chars``."""
+    return F.length(F.bin(F.greatest(F.floor(length / max(min_chars, 1)), F.lit(1)))) - 1
 
 
-def _key(line: Column, i: int, length: Column, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit(i), length.cast("int"), F.substring(line, start.cast("int") + 1, size.cast("int")))
+def allowed_edits(band: Column, max_edits: int | None) -> Column:
+    """The edits within which lines are copies if the shorter one is in ``band``."""
+    return band + 1 if max_edits is None else F.lit(max_edits)
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """The index keys of a line: segment number, line length and content."""
-    n = F.length(line)
-    return F.array(*(_key(line, i, n, *_segment(n, i, edits)) for i in range(edits + 1)))
+def _key(line: Column, band: Column, i: Column, edits: Column, shift: Column, min_chars: int) -> Column:
+    """A key of segment ``i`` on the grid of ``band``, read ``shift`` characters further on."""
+    size = F.floor(F.call_function("shiftleft", F.lit(max(min_chars, 1)), band) / (edits + 1)).cast("int")
+    return F.xxhash64(band, i, F.substring(line, i * size + shift + 1, size))
 
 
-def probe_keys(line: Column, edits: int) -> Column:
-    """The keys under which equally long or shorter lines within ``edits`` edits may be indexed.
+def segment_keys(line: Column, max_edits: int | None, min_chars: int) -> Column:
+    """The index keys of a line: band, segment number and content."""
 
-    A match at segment ``i`` has at most ``i`` edits before it and the rest after
-    it, which bounds how far the substring can have moved.
+    def keys(band: Column) -> Column:
+        edits = allowed_edits(band, max_edits)
+        return F.transform(F.sequence(F.lit(0), edits), lambda i: _key(line, band, i, edits, F.lit(0), min_chars))
+
+    return bind(length_band(F.length(line), min_chars), keys)
+
+
+def probe_keys(line: Column, max_edits: int | None, min_chars: int) -> Column:
+    """The keys under which equally long or shorter lines near this one may be indexed.
+
+    Some whole segment ``i`` has exactly ``i`` edits before it and the rest after
+    it, which bounds how far it can have moved.
     """
-    n = F.length(line)
-    keys = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            start, size = _segment(n - shorter, i, edits)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                keys.append(_key(line, i, n - shorter, start + shift, size))
-    return F.array(*keys)
+
+    def of_band(band: Column) -> Column:
+        edits = allowed_edits(band, max_edits)
+
+        def of_segment(i: Column) -> Column:
+            return F.transform(F.sequence(F.greatest(-i, i - edits), i), lambda shift: _key(line, band, i, edits, shift, min_chars))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), of_segment))
+
+    def of_length(length: Column) -> Column:
+        own = length_band(length, min_chars)
+        return F.flatten(F.transform(F.sequence(length_band(length - allowed_edits(own, max_edits), min_chars), own), of_band))
+
+    return F.array_distinct(bind(F.length(line), of_length))
 
 
 def letter_counts(line: Column) -> Column:
@@ -79,8 +93,8 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return rows.filter(long_enough).withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit("b"), "line")})
 
 
-def near_pairs(lines: DataFrame, docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Pairs of different lines within ``edits`` edits, as names ``x`` and ``y``; each pair once.
+def near_pairs(lines: DataFrame, docs: DataFrame, max_edits: int | None, min_chars: int) -> DataFrame:
+    """Pairs of different lines within the allowed edits, as names ``x`` and ``y``; each pair once.
 
     ``lines`` has one row per distinct line with its keys; texts are read again
     from ``docs``, for the lines of candidate pairs only.
@@ -88,11 +102,14 @@ def near_pairs(lines: DataFrame, docs: DataFrame, edits: int, min_chars: int) ->
     name = F.struct("a", "b")
     index = lines.select(name.alias("x"), F.col("size").alias("size_x"), F.col("letters").alias("letters_x"), F.explode("segments").alias("key"))
     probe = lines.select(
-        name.alias("y"), F.col("size").alias("size_y"), F.col("letters").alias("letters_y"), F.explode(F.array_distinct("probes")).alias("key")
+        name.alias("y"), F.col("size").alias("size_y"), F.col("letters").alias("letters_y"), F.explode("probes").alias("key")
     )
     # Equally long lines find each other; one of the two finds is enough.
     once = (F.col("size_x") < F.col("size_y")) | (F.col("x") < F.col("y"))
-    found = index.join(probe, "key").filter(once & (counts_apart(F.col("letters_x"), F.col("letters_y")) <= 2 * edits))
+    edits = lambda size: allowed_edits(length_band(size, min_chars), max_edits)
+    near = (F.col("size_y") - F.col("size_x")).between(0, edits(F.col("size_x")))
+    near &= counts_apart(F.col("letters_x"), F.col("letters_y")) <= 2 * edits(F.col("size_x"))
+    found = index.join(probe, "key").filter(once & near)
     pairs = found.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
     pairs = stored(pairs, "line-candidates")
     wanted = stored(pairs.select(F.explode(F.array("x", "y")).alias("n")).distinct().select("n.*"), "candidate-lines")
@@ -100,22 +117,24 @@ def near_pairs(lines: DataFrame, docs: DataFrame, edits: int, min_chars: int) ->
     texts = stored(texts.groupBy("a", "b").agg(F.min("line").alias("line")).select(name.alias("n"), "line"), "candidate-texts")
     both = pairs.join(texts.select(F.col("n").alias("x"), F.col("line").alias("left")), "x")
     both = both.join(texts.select(F.col("n").alias("y"), F.col("line").alias("right")), "y")
-    return both.filter(F.levenshtein("left", "right", edits) >= 0).select("x", "y")
+    shorter = F.least(F.length("left"), F.length("right"))
+    return both.filter(F.call_function("levenshtein", "left", "right", edits(shorter)) >= 0).select("x", "y")
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
     """The places of lines that repeat an earlier one: ``doc_id, text_hash, drop`` with line numbers from 0.
 
     Lines are ordered by document id, null first, then by place. A line goes if
-    an earlier line equals it or is within ``max_edits`` edits of it.
+    an earlier line equals it or is within ``max_edits`` edits of it; without
+    ``max_edits``, the allowed edits grow with the length of the shorter line.
     """
     lines = _lines(docs, min_chars)
     place = F.struct("doc_id", "text_hash", "at")
     distinct = lines.groupBy("a", "b").agg(
         F.min(place).alias("first"), F.count("*").alias("n"),
         F.any_value(F.length("line")).alias("size"), F.any_value(letter_counts(F.col("line"))).alias("letters"),
-        F.any_value(segment_keys(F.col("line"), max_edits)).alias("segments"),
-        F.any_value(probe_keys(F.col("line"), max_edits)).alias("probes"),
+        F.any_value(segment_keys(F.col("line"), max_edits, min_chars)).alias("segments"),
+        F.any_value(probe_keys(F.col("line"), max_edits, min_chars)).alias("probes"),
     )
     distinct = stored(distinct, "distinct-lines")
     near = near_pairs(distinct, docs, max_edits, min_chars)
@@ -133,7 +152,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     return stored(gone.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("drop")), "dropped-lines")
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one.
 
     A document that loses all its words goes; null and blank texts stay as they
