@@ -52,6 +52,15 @@ def test_secrets_and_their_owners(spark):
     assert found[5].spans == ""
 
 
+def test_secrets_are_judged_by_repositories_and_owners(spark):
+    # Made-up credentials: one in a document and its mirror, and one copied all over a single source.
+    mirrored, copied = "Zx9" * 9, "Qw3" * 9
+    texts = [(1, mirrored, "a"), (2, mirrored, "b"), *((i, f"{copied} AKIA{'Z8' * 8}", "hot") for i in range(3, 43))]
+    found = {r.doc_id: r for r in find_secrets(spark.createDataFrame(texts, "doc_id bigint, text string, source string")).collect()}
+    assert all((found[i].spans, found[i].n_live, found[i].n_examples) == ("opaque:0:27", 1, 0) for i in (1, 2))
+    assert all((found[i].spans, found[i].n_live, found[i].n_examples) == ("access:28:48", 0, 1) for i in range(3, 43))
+
+
 def test_mix_reaches_target_shares(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.expr("if(id % 10 = 0, 'small', 'large')").alias("source"))
     weights = spark.createDataFrame([("small", 3.0), ("large", 1.0)], "source string, weight double")

@@ -2,9 +2,10 @@
 
 Patterns find candidate credentials. Each value is then counted over the whole
 corpus: by distinct repositories (documents) and distinct owners (sources). A
-value that many owners share is a copied example; one that a single owner
-holds looks live. Random-looking strings without a telling name count as
-secrets only on that evidence.
+value that is widely spread, over several owners or over many repositories of
+any owner, is a copied example; others look live, also where a document is
+mirrored once. Random-looking strings without a telling name count as secrets
+only on that evidence.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ OPAQUE = r"[A-Za-z0-9_-]{24,}"
 MIN_ASSIGNED_CHARS = 12
 KINDS = ("assign", "access", "hex", "opaque")
 BASE_KINDS = KINDS[:3]
-# A value held by more owners than this is a copied example.
-MAX_LIVE_OWNERS = 1
+# A value held by more owners than this, or in more repositories, is a copied example.
+# Two owners can be a document and its mirror.
+MAX_LIVE_OWNERS = 2
+MAX_LIVE_REPOS = 20
 
 SPAN = "struct<start:int,rank:int,end:int,value:bigint>"
 
@@ -110,7 +113,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = stored(rows.withColumn("row_id", F.monotonically_increasing_id()), "credential-candidates")
     single = rows.select("row_id", F.col("doc_id").alias("repo"), "owner", F.explode("found").alias("span"))
     owners = ownership(single.select("span.value", "repo", "owner"))
-    live = F.col("owners") <= MAX_LIVE_OWNERS
+    live = (F.col("owners") <= MAX_LIVE_OWNERS) & (F.col("repos") <= MAX_LIVE_REPOS)
     opaque = F.col("span.rank") == KINDS.index("opaque")
     judged = (
         single.withColumn("value", F.col("span.value")).join(owners, "value")
