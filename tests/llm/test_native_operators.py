@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -61,6 +62,17 @@ def test_secrets_are_judged_by_repositories_and_owners(spark):
     assert all((found[i].spans, found[i].n_live, found[i].n_examples) == ("access:28:48", 0, 1) for i in range(3, 43))
 
 
+def test_learned_rules_hold_on_unseen_documents(spark):
+    # Made-up texts: every fourth one is full of symbols, which no fixed limit rejects.
+    rng = random.Random(8)
+    word = lambda bad: "".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) + ("#" if bad and rng.random() < 0.5 else "")
+    docs = [(i, " ".join(word(i % 4 == 0) for _ in range(70))) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(400)], "doc_id bigint, quality int")
+    report = quality_report(spark.createDataFrame(docs, "doc_id bigint, text string"), labels).filter("doc_id >= 400").collect()
+    assert not any(r.base_failed for r in report) and any(r.rejected_by for r in report)
+    assert sum(r.kept == (r.doc_id % 4 != 0) for r in report) >= 0.95 * len(report)
+
+
 def test_mix_reaches_target_shares(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.expr("if(id % 10 = 0, 'small', 'large')").alias("source"))
     weights = spark.createDataFrame([("small", 3.0), ("large", 1.0)], "source string, weight double")
