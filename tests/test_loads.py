@@ -131,11 +131,15 @@ def test_long_quoted_field(spark):
     assert [r.origin_port for r in found] == [port.replace('""', '"')]
 
 
-def test_numbers_become_decimal_digits(spark):
+def test_numbers_keep_all_their_digits(spark):
     from pyspark.sql import functions as F
 
-    from voyagelake.functions.parsing import json_text
+    from voyagelake.functions.parsing import DOUBLE, STRING, json_field, json_text
 
-    raw = '{"a": 2e8, "b": 1.5e-3, "c": "2.0E8", "d": 12.50, "e": 700000021}'
-    df = spark.createDataFrame([(raw,)], "raw string").select(F.parse_json("raw").alias("v"))
-    assert list(df.select(*(json_text(F.col("v"), k) for k in "abcde")).first()) == ["200000000", "0.0015", "2.0E8", "12.5", "700000021"]
+    numbers = ["2e8", "1.5e-3", '"2.0E8"', "12.50", "700000021", "1.23456789012345e-05", "1.5e-13", "-4.25e-7", "1.2345e20"]
+    df = spark.createDataFrame([(f'{{"a": {n}}}',) for n in numbers], "raw string").select(F.parse_json("raw").alias("v"))
+    got = df.select(json_text(F.col("v"), "a", STRING).alias("text"), json_field(F.col("v"), "a", DOUBLE).value.alias("double")).collect()
+    assert [r.text for r in got] == [
+        "200000000", "0.0015", "2.0E8", "12.5", "700000021", "0.0000123456789012345", "0.00000000000015", "-0.000000425", "123450000000000000000",
+    ]
+    assert [r.double for r in got] == [float(n.strip('"')) for n in numbers]

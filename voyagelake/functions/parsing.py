@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # text (``51.95``, ``8.0E8``) follow the same rule.
 DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+# How the JSON parser writes numbers that are very large or very small.
+SCIENTIFIC_RE = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+
 # An integer written as text, optionally signed.
 INTEGER_RE = r"^[+-]?\d+$"
 
@@ -62,21 +65,35 @@ def parse_text(text: Column, kind: str, timestamp_re: str = JSON_TIMESTAMP_RE) -
     return Parsed(value, text.isNotNull() & value.isNull())
 
 
-def json_text(payload: Column, key: str) -> Column:
+def json_text(payload: Column, key: str, kind: str = STRING) -> Column:
     """The value under ``key`` as text; null when the key is missing or JSON null.
 
-    A JSON number becomes its decimal digits.
+    For a string or integer field, a JSON number becomes its decimal digits, all
+    of them. A double is read from the number as the parser writes it.
     """
     text = F.try_variant_get(payload, f"$.{key}", "string")
+    if kind not in (STRING, LONG):
+        return text
     # Large and small numbers come as 2.0E8; a JSON string that looks so stays as it is.
     is_number = F.schema_of_variant(F.try_variant_get(payload, f"$.{key}", "variant")) == "DOUBLE"
-    digits = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
-    return F.when(text.rlike(r"^-?\d\.\d+E-?\d+$") & is_number, F.coalesce(digits, text)).otherwise(text)
+    return F.when(text.rlike(SCIENTIFIC_RE) & is_number, plain_digits(text)).otherwise(text)
+
+
+def plain_digits(text: Column) -> Column:
+    """A number like ``-1.25E-7`` written without an exponent: ``-0.000000125``."""
+    part = lambda group: F.regexp_extract(text, SCIENTIFIC_RE, group)
+    exponent = part(4).try_cast("int")
+    fraction = F.when(part(3) == "0", "").otherwise(part(3))
+    digits = F.rpad(F.concat(part(2), fraction), F.greatest(exponent + 1, F.length(fraction) + 1), "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(F.substring(digits, F.lit(1), exponent + 1), F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), part(2), fraction)
+    return F.concat(part(1), F.when(exponent < 0, small).otherwise(large))
 
 
 def json_field(payload: Column, key: str, kind: str) -> Parsed:
     """Typed value of one key of a JSON object held in a variant column."""
-    return parse_text(json_text(payload, key), kind, JSON_TIMESTAMP_RE)
+    return parse_text(json_text(payload, key, kind), kind, JSON_TIMESTAMP_RE)
 
 
 def any_invalid(parsed: list[Parsed]) -> Column:

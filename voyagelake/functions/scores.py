@@ -20,6 +20,16 @@ def hours_between(start: Column, end: Column) -> Column:
     return days * 24 + (F.hour(end) - F.hour(start)).cast("long")
 
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def micros_of_day(ts: Column) -> Column:
+    """Microseconds from midnight to a wall-clock time; no zone applies."""
+    seconds = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.hour(ts).cast("long") * MICROS_PER_HOUR + F.minute(ts).cast("long") * 60_000_000 + seconds
+
+
 def days_until(ts: Column, as_of: Column) -> Column:
     """Signed calendar days from ``as_of``'s date to ``ts``'s date (negative when past)."""
     return F.datediff(F.to_date(ts), F.to_date(as_of)).cast("long")

@@ -59,9 +59,9 @@ def load_new_files(lake: Lake, landing: LandingArea, sources: list[str] = SOURCE
         lake.publish(bronze)
 
 
-def replace(lake: Lake, df: DataFrame, table: str) -> int:
+def replace(lake: Lake, df: DataFrame, table: str, built_from: str = "") -> int:
     """Replace a table whole and publish it; the number of rows written."""
-    rows = lake.overwrite(df, table)
+    rows = lake.overwrite(df, table, built_from)
     lake.publish(table)
     return rows
 
@@ -69,14 +69,17 @@ def replace(lake: Lake, df: DataFrame, table: str) -> int:
 def build(lake: Lake, table: str) -> int:
     """Replace one Silver table with the typed rows of its Bronze table; the number of rows written."""
     source, typed = SILVER_BUILDS[table]
-    return replace(lake, typed(lake.table(pipeline.BRONZE_TABLES[source])), table)
+    bronze = pipeline.BRONZE_TABLES[source]
+    # Taken before the rows are read, so that a load appearing meanwhile leads to another build.
+    loads = lake.loads_digest(bronze)
+    return replace(lake, typed(lake.table(bronze)), table, loads)
 
 
 def current(lake: Lake, landing: LandingArea, *tables: str) -> list[DataFrame]:
-    """Silver tables with all that has landed; only those older than their Bronze table are built again."""
+    """Silver tables with all that has landed; only those that miss a load are built again."""
     load_new_files(lake, landing, sorted({SILVER_BUILDS[t][0] for t in tables}))
     for table in tables:
-        if lake.written_at(table) <= lake.written_at(pipeline.BRONZE_TABLES[SILVER_BUILDS[table][0]]):
+        if lake.built_from(table) != lake.loads_digest(pipeline.BRONZE_TABLES[SILVER_BUILDS[table][0]]):
             build(lake, table)
     return [lake.table(t) for t in tables]
 
@@ -106,7 +109,9 @@ def build_features(lake: Lake, landing: LandingArea, as_of: dt.datetime | str |
     schedules, weather, notices = current(lake, landing, SILVER_SCHEDULES, SILVER_WEATHER, SILVER_NOTICES)
     replace(lake, gold.delay_features(schedules, weather, notices, as_of), GOLD_FEATURES)
     columns = ", ".join(gold.training_data(lake.table(GOLD_FEATURES)).columns)
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {TRAINING_VIEW} AS SELECT {columns} FROM {GOLD_FEATURES}")
+    lake.spark.sql(
+        f"CREATE OR REPLACE VIEW {lake.published(TRAINING_VIEW)} AS SELECT {columns} FROM {lake.published(GOLD_FEATURES)}"
+    )
     return lake.table(GOLD_FEATURES)
 
 

@@ -68,6 +68,12 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling process made itself."""
+    folder, files = _located(spark, path)
+    files.delete(folder, True)
+
+
 def matches(spark: SparkSession, pattern: str) -> dict[str, int]:
     """Paths that match a glob pattern, with the time of their last change in milliseconds."""
     path, files = _located(spark, pattern)

@@ -104,6 +104,17 @@ def rejected(candidate_rows: DataFrame, source: str) -> DataFrame:
     )
 
 
+def landed(lines: DataFrame, source: str) -> DataFrame:
+    """Accepted records with ``landed_at``, so that versions of one record can be told apart."""
+    rows = candidates(lines, source).where(F.col("reason").isNull())
+    return rows.select(*bronze_columns(source), "landed_at")
+
+
+def landing_order(source: str) -> list[str]:
+    """The columns that say which of two records of ``source`` landed last."""
+    return ["landed_at", *[c for c in KEY_COLUMNS if c in bronze_columns(source)]]
+
+
 def load(lines: DataFrame, source: str) -> DataFrame:
     """Accepted Bronze records of ``source`` from its landed lines."""
     return accepted(candidates(lines, source), source)

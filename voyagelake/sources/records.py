@@ -124,7 +124,7 @@ def json_records(lines: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFra
     elements = json_elements(lines)
     # Each key's text is extracted once; validity and typed value reuse it.
     texts = elements.select(
-        "*", *[json_text(F.col("payload"), key).alias(f"_text_{key}") for key, _ in fields]
+        "*", *[json_text(F.col("payload"), key, kind).alias(f"_text_{key}") for key, kind in fields]
     )
     parsed = [parse_text(F.col(f"_text_{key}"), kind) for key, kind in fields]
     reason = F.coalesce(

@@ -56,6 +56,8 @@ SILVER_TABLES = {
 STREAMED_TABLES = {source: f"{table}_streamed" for source, table in SILVER_TABLES.items()}
 
 GOLD_ANALYSIS = "gold.voyage_delay_analysis"
+# Versions that a stream leaves of a table it replaces, for readers that still use one.
+KEPT_VERSIONS = 3
 EVERY_FIVE_MINUTES = {"processingTime": "5 minutes"}
 DRAIN = {"availableNow": True}
 
@@ -174,7 +176,7 @@ def rebuild_gold(lake: Lake) -> int:
         weather,
         lake.table(STREAMED_TABLES["port_notices"]),
     )
-    return lake.overwrite(analysis, GOLD_ANALYSIS)
+    return lake.overwrite(analysis, GOLD_ANALYSIS, keep=KEPT_VERSIONS)
 
 
 def start_gold_refresh(lake: Lake, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
