@@ -112,3 +112,40 @@ def test_batch_build_leaves_the_streamed_table_whole(spark, tmp_path):
     assert medallion.build(lake, medallion.SILVER_AIS) == 3
     pipeline.load_lines(lake, lines_df(spark, [("ais/c.json", 1, _ais_line(4))]), "ais", "load-1")
     assert len(_streamed(spark, lake, ckpt)) == 4
+
+
+def test_latest_positions_do_not_depend_on_arrival_order(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from voyagelake.streaming import positions
+
+    # Made-up reports: unknown places, ties in time, missing vessels and a null speed.
+    draw, reports = random.Random(1), []
+    for n in range(60):
+        fields = {
+            "vessel_mmsi": draw.choice(["1", "2", "3", None]), "vessel_name": f"n{n}", "latitude": draw.choice([10.5, 91, 20.0]),
+            "longitude": draw.choice([30.0, 181]), "position_ts": f"2026-01-{draw.randrange(1, 5):02} 00:00:00", "speed_knots": draw.choice([None, n]),
+        }
+        reports.append((f"ais/{n // 6}.json", n % 6 + 1, dt.datetime(2026, 3, 1 + n // 12), json.dumps(fields)))
+    want = {}
+    for file, line, landed, raw in reports:
+        r = json.loads(raw)
+        if r["vessel_mmsi"] and r["latitude"] < 91 and r["longitude"] < 181:
+            order = (r["position_ts"], landed, file, line)
+            want[r["vessel_mmsi"]] = max(want.get(r["vessel_mmsi"], (order, r["vessel_name"])), (order, r["vessel_name"]))
+
+    names = "source_file string, line_no bigint, landed_at timestamp, raw_line string"
+    for seed in range(2):
+        lake, landing, ckpt = Lake(spark, str(tmp_path / f"lake{seed}")), str(tmp_path / f"landing{seed}"), str(tmp_path / f"ckpt{seed}")
+        assert positions.latest_positions(lake).count() == 0
+        files = random.Random(seed).sample(range(10), 10)
+        for wave in (files[:4], files[4:], []):
+            rows = [r for r in reports if int(r[0][4:-5]) in wave]
+            if rows:
+                spark.createDataFrame(rows, names).write.mode("append").parquet(landing)
+            versions = len(lake.versions(positions.LATEST_POSITIONS))
+            pipeline.drain([positions.start_latest_positions(lake, landing, ckpt)])
+            assert rows or len(lake.versions(positions.LATEST_POSITIONS)) == versions
+        positions.merge_positions(lake, spark.createDataFrame(reports[:20], names))  # a repeated batch
+        assert {r.vessel_mmsi: r.vessel_name for r in positions.latest_positions(lake).collect()} == {v: name for v, (_, name) in want.items()}

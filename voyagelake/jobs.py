@@ -3,7 +3,7 @@
 Every job takes a ``SparkSession`` and the landing area's root path (the
 folder holding the ``*_lines.parquet`` tables) and returns a DataFrame. The
 loads, the Silver jobs, the delay analysis and the features write their table
-in the landing area's lake and return its stored rows, which are valid until
+in the landing area's lake and return its stored rows, which stay readable when
 the table is written again. Lakes and models are kept under the session's
 checkpoint folder (see :mod:`voyagelake.session`).
 """
@@ -20,7 +20,8 @@ from voyagelake.functions.text import classify, extract_reason, summarize
 from voyagelake.functions.embedding import embed
 from voyagelake.operators import joins, rollups, search, silver
 from voyagelake.functions.vectors import probability_of
-from voyagelake.plans import enrichment, gold, medallion, model
+from voyagelake.plans import enrichment, gold, medallion, model, port_queue, snapshots, voyages
+from voyagelake.schemas import SCHEDULE_COLUMNS
 from voyagelake.session import folder_exists, tune, workspace
 from voyagelake.sources import loads
 from voyagelake.sources.lake import Lake
@@ -38,7 +39,7 @@ def _landing(spark: SparkSession, root: str) -> LandingArea:
 def lake_for(spark: SparkSession, root: str) -> Lake:
     """The lake built from one landing area, kept under the checkpoint folder."""
     digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return Lake(spark, workspace(spark, f"lakes/{digest}"))
+    return Lake(spark, workspace(spark, f"lakes/{digest}"), digest)
 
 
 def _loaded(spark: SparkSession, root: str, source: str) -> DataFrame:
@@ -290,8 +291,63 @@ def filter_upcoming(spark: SparkSession, root: str, as_of: dt.datetime | str | N
 
 
 def training_view(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    delay_features(spark, root, as_of)
-    return spark.table(medallion.TRAINING_VIEW)
+    return gold.training_data(delay_features(spark, root, as_of))
+
+
+# ---------------------------------------------------------------- voyages and ports over time
+
+def latest_schedules(landing: LandingArea) -> DataFrame:
+    """The last landed row of every voyage, with its delay."""
+    landed = loads.landed(landing.lines("schedules"), "schedules")
+    latest = rollups.latest_by_key(landed, "voyage_id", loads.landing_order("schedules"), SCHEDULE_COLUMNS)
+    return silver.with_delay_hours(latest)
+
+
+def latest_notices(landing: LandingArea) -> DataFrame:
+    """The last landed version of every notice, classified; ``landed`` orders them by landing.
+
+    Notices without an id can't be told apart as versions and all stay.
+    """
+    order = loads.landing_order("port_notices")
+    columns = ["doc_id", "port_code", "issued_at", "doc_text", "landed"]
+    landed = loads.landed(landing.lines("port_notices"), "port_notices").withColumn("landed", F.struct(*order))
+    latest = rollups.latest_by_key(landed, "doc_id", order, columns).select(columns)
+    latest = latest.unionByName(landed.where(F.col("doc_id").isNull()).select(columns))
+    return latest.select(
+        "doc_id", "port_code", "issued_at", "landed",
+        classify(F.col("doc_text")).alias("delay_category"),
+        extract_reason(F.col("doc_text")).alias("extracted_delay_reason"),
+    )
+
+
+def voyage_delay_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Why each late voyage was late: the last delay notice at its destination before it arrived."""
+    landing = _landing(spark, root)
+    return voyages.delay_causes(latest_schedules(landing), latest_notices(landing))
+
+
+def voyage_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Reports, reports at anchor, mean speed and distance sailed of every voyage that arrived."""
+    landing = _landing(spark, root)
+    positions, = medallion.current(lake_for(spark, root), landing, medallion.SILVER_AIS)
+    return voyages.voyage_tracks(positions, latest_schedules(landing))
+
+
+def port_queue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Port congestion per port and day, from the vessels that were due but had not arrived."""
+    return port_queue.queue_history(latest_schedules(_landing(spark, root)))
+
+
+SNAPSHOT_WEEKS = (dt.date(2026, 2, 2), dt.date(2026, 5, 25))
+
+
+def delay_training_snapshots(
+    spark: SparkSession, root: str, first: dt.date = SNAPSHOT_WEEKS[0], last: dt.date = SNAPSHOT_WEEKS[1]
+) -> DataFrame:
+    """Delay features as known each week from ``first`` to ``last``, with the label that followed."""
+    landing = _landing(spark, root)
+    weeks = snapshots.weekly(first, last)
+    return snapshots.training_snapshots(latest_schedules(landing), silver_weather(landing), bronze_notices(landing), weeks)
 
 
 # ---------------------------------------------------------------- search
