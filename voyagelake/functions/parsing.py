@@ -76,7 +76,9 @@ def json_text(payload: Column, key: str, kind: str = STRING) -> Column:
         return text
     # Large and small numbers come as 2.0E8; a JSON string that looks so stays as it is.
     is_number = F.schema_of_variant(F.try_variant_get(payload, f"$.{key}", "variant")) == "DOUBLE"
-    return F.when(text.rlike(SCIENTIFIC_RE) & is_number, plain_digits(text)).otherwise(text)
+    # Such numbers are rare: as a lambda, their rule stays out of the code generated for every field.
+    digits = F.get(F.transform(F.array(text), plain_digits), F.lit(0))
+    return F.when(text.rlike(SCIENTIFIC_RE) & is_number, digits).otherwise(text)
 
 
 def plain_digits(text: Column) -> Column:
