@@ -1,8 +1,9 @@
 """Named corpus jobs over a data folder: ``(spark, root) -> DataFrame``.
 
-``root`` holds ``documents.parquet`` (``doc_id, text, lang, source, n_chars``)
-and, for the quality rules, ``labels.parquet`` (``doc_id, quality``). Tokenizer
-files are read from the folder that TOKENIZER_DIR names.
+``root`` holds ``documents.parquet`` (``doc_id, text, lang, source, n_chars``),
+for the quality rules ``labels.parquet`` (``doc_id, quality``), for the vector
+codes ``embeddings.parquet`` (``vec_id, embedding, label``) and for the search
+``benchmark.parquet`` (``item_id, text``). Tokenizer files are read from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelake.llm import encoding, exact_dedup, line_dedup, mixing, near_dedup, quality_rules, secrets, sharding, token_counts, token_files
+from voyagelake.llm import (
+    encoding, exact_dedup, lexical_search, line_dedup, mixing, near_dedup, personal_data, quality_rules, secrets, sharding, token_counts, token_files,
+    vector_codes,
+)
 from voyagelake.llm.frames import documents
 from voyagelake.session import workspace
 
@@ -73,3 +77,18 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """A place for every document in 40 shards of near-equal bytes."""
     return sharding.shard_documents(documents(spark, root), shards=40)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """A four-byte code for every vector, with its error."""
+    return vector_codes.compression_report(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.best_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def personal_items(spark: SparkSession, root: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers and other personal data per document."""
+    return personal_data.personal_data_report(documents(spark, root))
