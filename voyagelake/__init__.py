@@ -7,3 +7,11 @@ code serves batch jobs, Structured Streaming micro-batches and tests.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's functions to Python workers by value, so that steps in
+# Python work without installing the package on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
