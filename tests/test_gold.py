@@ -86,13 +86,15 @@ def test_breakdown_equals_grouped_analysis(spark, silver_tables):
     assert got == {r[0]: (r[1], r[2], pytest.approx(r[3])) for r in expected.collect()}
 
 
-def test_notices_of_a_busy_port_spread_over_tasks(spark):
-    voyages = spark.range(60).select(
-        F.col("id").alias("voyage_id"), F.expr("CASE WHEN id < 50 THEN 'QZHUB' WHEN id < 58 THEN 'QZ' || id END").alias("destination_port")
+@pytest.mark.parametrize("voyages_to_hub, notices_at_hub", [(50, 390), (2_000, 15)])
+def test_pairs_of_a_busy_port_spread_over_tasks(spark, voyages_to_hub, notices_at_hub):
+    voyages = spark.range(voyages_to_hub + 10).select(
+        F.col("id").alias("voyage_id"),
+        F.expr(f"CASE WHEN id < {voyages_to_hub} THEN 'QZHUB' WHEN id < {voyages_to_hub} + 8 THEN 'QZ' || (id - {voyages_to_hub}) END").alias("destination_port"),
     )
-    notices = spark.range(400).select(
-        F.expr("CASE WHEN id < 390 THEN 'QZHUB' WHEN id < 395 THEN 'QZ51' WHEN id < 398 THEN 'QZ7' END").alias("port_code"),
-        F.when(F.col("id") < 200, F.col("id")).alias("doc_id"),  # the others repeat one row
+    notices = spark.range(notices_at_hub + 10).select(
+        F.expr(f"CASE WHEN id < {notices_at_hub} THEN 'QZHUB' WHEN id < {notices_at_hub} + 5 THEN 'QZ1' WHEN id < {notices_at_hub} + 8 THEN 'QZ77' END").alias("port_code"),
+        F.when(F.col("id") < notices_at_hub / 2, F.col("id")).alias("doc_id"),  # the others repeat one row
     )
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {k: spark.conf.get(k) for k in settings}

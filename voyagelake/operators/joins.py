@@ -179,23 +179,28 @@ def join_route_history(schedules: DataFrame, routes: DataFrame) -> DataFrame:
     return schedules.join(routes, ["origin_port", "destination_port"], "left")
 
 
-# The most notices that one join key holds. A port with more has several keys,
-# and each voyage to it is repeated once for every key.
-NOTICES_PER_KEY = 1_000
+# The most notices, and about the most voyages, that meet under one join key.
+ROWS_PER_KEY = 1_000
 
 
 def join_notices(
     voyages: DataFrame,
     notices: DataFrame,
     notice_columns: list[str],
-    per_key: int = NOTICES_PER_KEY,
+    per_key: int = ROWS_PER_KEY,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Every voyage with every notice of its destination port, as a left join.
 
     A voyage whose port has no notice, or whose port is null, gets one row
     with null notice columns. Equal notices travel as one row with a count.
-    The notices of a busy port are split into pieces of about ``per_key``, so
-    that its pairs are made by many tasks, however few bytes the two sides hold.
+    The notices of a busy port are split into pieces of about ``per_key`` and its
+    voyages likewise; each piece of one side meets each piece of the other under
+    a key of its own. So no task has to make more than about ``per_key`` squared
+    pairs of a port, whichever side is the busy one.
+
+    ``arrivals`` may give the ``destination_port`` of each voyage from a source
+    that is cheaper to read than ``voyages``; it is only counted.
     """
     port = F.col("port_code").alias("destination_port")
     counted = (
@@ -204,20 +209,33 @@ def join_notices(
         .groupBy("destination_port", *notice_columns)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    pieces = counted.groupBy("destination_port").agg(F.ceil(F.sum("_copies") / per_key).alias("_pieces"))
+    sizes = counted.groupBy("destination_port").agg(F.ceil(F.sum("_copies") / per_key).alias("_pieces")).join(
+        (voyages if arrivals is None else arrivals)
+        .groupBy("destination_port")
+        .agg(F.ceil(F.count(F.lit(1)) / per_key).alias("_slices")),
+        "destination_port",
+    )
     split = (
         counted.withColumn("_part", F.explode(F.expr(f"sequence(0, (_copies - 1) div {per_key})")))
         .withColumn("_copies", F.least(F.lit(per_key), F.col("_copies") - F.col("_part") * per_key))
-        .join(pieces, "destination_port")
+        .join(sizes, "destination_port")
         .withColumn("_piece", F.pmod(F.xxhash64(*notice_columns, "_part"), F.col("_pieces")))
         .drop("_part", "_pieces")
     )
-    filled = split.select("destination_port", "_piece").distinct()
+    filled = split.select("destination_port", "_piece", "_slices").distinct()
+    # Computed measures can differ in their last bit when a lost task runs again, so they don't decide the slice.
+    steady = [c for c, kind in voyages.dtypes if kind not in ("double", "float")]
     return (
         voyages.join(filled, "destination_port", "left")
-        .join(split, ["destination_port", "_piece"], "left")
+        .withColumn("_slice", F.pmod(F.xxhash64(*steady), F.col("_slices")))
+        .drop("_slices")
+        .join(
+            split.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))).drop("_slices"),
+            ["destination_port", "_piece", "_slice"],
+            "left",
+        )
         .withColumn("_copy", F.explode(F.expr("sequence(1, coalesce(_copies, 1))")))
-        .drop("_piece", "_copies", "_copy")
+        .drop("_piece", "_slice", "_copies", "_copy")
     )
 
 

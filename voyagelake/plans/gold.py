@@ -58,6 +58,7 @@ def delay_analysis(
         scored,
         enriched.select("port_code", *NOTICE_COLUMNS),
         NOTICE_COLUMNS,
+        arrivals=schedules.select("destination_port"),
     )
     return fanned.select(
         "voyage_id",
