@@ -377,29 +377,26 @@ def query_vector(spark: SparkSession, text: str | None) -> list[float] | None:
 
 def semantic_search(spark: SparkSession, root: str, query_text: str, k: int = SEARCH_K) -> DataFrame:
     """The ``k`` enriched notices most similar to ``query_text``."""
-    landing = _landing(spark, root)
-    notices = bronze_notices(landing)
-    vectors = enrichment.embed_notices(notices)
-    enriched = enrichment.enrich_notices(notices)
-    pairs = joins.join_embeddings_notices(vectors, enriched)
-    scored = search.with_similarity(pairs, "embedding_vector", query_vector(spark, query_text))
-    return search.top_k(scored, "similarity", "doc_id", k).select(
+    vectors, enriched = medallion.current(
+        lake_for(spark, root), _landing(spark, root), medallion.SILVER_EMBEDDINGS, medallion.SILVER_NOTICES
+    )
+    # Scored before the join, so that no vector travels to its notice.
+    scored = search.with_similarity(vectors, "embedding_vector", query_vector(spark, query_text))
+    return search.top_k(joins.join_embeddings_notices(scored, enriched), "similarity", "doc_id", k).select(
         "doc_id", "port_code", "issued_at", "notice_summary", "delay_category", "similarity"
     )
 
 
 def search_requests_batch(spark: SparkSession, root: str, k: int = SEARCH_K) -> DataFrame:
-    """Exact top ``k`` notices for every stored search request."""
-    landing = _landing(spark, root)
-    docs = enrichment.embed_notices(bronze_notices(landing))
-    return search.search_many(spark, embed_text(spark, root), docs, k)
+    """The top ``k`` notices for every stored search request."""
+    docs, = medallion.current(lake_for(spark, root), _landing(spark, root), medallion.SILVER_EMBEDDINGS)
+    return search.search_many(embed_text(spark, root), docs, k)
 
 
 def semantic_search_approx(spark: SparkSession, root: str, k: int = SEARCH_K) -> DataFrame:
-    """Approximate top ``k`` notices for every request via a k-means inverted file."""
-    landing = _landing(spark, root)
-    docs = enrichment.embed_notices(bronze_notices(landing))
-    return search.search_many_approx(spark, embed_text(spark, root), docs, k)
+    """The top ``k`` notices for every stored search request, comparing only groups of notices that can hold one."""
+    docs, = medallion.current(lake_for(spark, root), _landing(spark, root), medallion.SILVER_EMBEDDINGS)
+    return search.search_many_indexed(embed_text(spark, root), docs, k)
 
 
 # ---------------------------------------------------------------- delay model

@@ -1,35 +1,34 @@
-"""Exact and approximate cosine search over stored vectors.
-
-* :func:`top_k_similar` and :func:`search` score one query vector with a
-  native column expression and keep the best ``k`` with ``orderBy().limit()``,
-  which Spark runs as a per-partition top-k (``TakeOrderedAndProject``).
-* :func:`search_many` answers many queries at once. The query matrix is
-  broadcast in bounded chunks; each task scores its Arrow batch of stored
-  vectors against the chunk with one matrix product and emits only its local
-  top ``k`` per query, so no query-document pair is ever materialised as a
-  row. A window over the small partial results gives the exact top ``k``.
-* :func:`search_many_approx` is an inverted-file index: vectors are tagged
-  with their k-means cluster, each query probes its nearest clusters, and a
-  task scores a vector only against the queries probing its cluster.
+"""Cosine search over stored vectors, for one query or for many.
+
+* :func:`top_k_similar` scores all vectors against one query and keeps the best
+  ``k`` with ``orderBy().limit()``, a top-k per partition.
+* :func:`search_many` answers many queries. Queries and vectors are packed into
+  blocks, and each pair of blocks is one row: a task scores it with one matrix
+  product and returns its local top ``k`` per query. Neither side passes through
+  the driver, and no single query-vector pair ever becomes a row.
+* :func:`search_many_indexed` gives the same answers with fewer comparisons.
+  Each block also sorts its vectors into small groups of similar ones and keeps
+  every component's range within a group. The range bounds the cosine that any
+  vector of the group can reach, so groups that can't hold one of the best ``k``
+  are skipped.
 
 Ranking everywhere: similarity descending, null similarity (null, zero or
-mismatched vectors) last, ties by id ascending.
+mismatched vectors) last, ties by id ascending, null ids first.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import StorageLevel
+from voyagelake.session import workspace
 
 # Exact top 10 of the shared embeddings table against the vector of vec_id 0,
 # as plain SQL over a view named ``embeddings`` (cosine in double precision;
@@ -57,15 +56,6 @@ LIMIT 10
 
 # Upper bound on query vectors broadcast to the executors at once
 # (5,000 x 768 doubles is about 30 MB).
-MAX_QUERIES_PER_BROADCAST = 5_000
-
-# Share of inverted-file clusters each query probes in approximate search.
-PROBE_FRACTION = 0.5
-
-# Bounds of the inverted-file index: the centroids are broadcast (4,096 x 768
-# doubles is about 25 MB) and k-means is fitted on at most this many vectors.
-MAX_CLUSTERS = 4096
-MAX_TRAINING_VECTORS = 200_000
 
 
 def _ranked(score: Column, id_col: str) -> list[Column]:
@@ -77,6 +67,16 @@ def top_k(df: DataFrame, score_col: str, id_col: str, k: int = 10) -> DataFrame:
     return df.orderBy(*_ranked(F.col(score_col), id_col)).limit(k)
 
 
+def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors as rows of length 1; those that are null, zero or not ``width`` long become NaN."""
+    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy()
+    usable = lengths == width
+    rows = np.full((len(vectors), width), np.nan)
+    rows[usable] = vectors.flatten().to_numpy(zero_copy_only=False)[usable.repeat(lengths)].reshape(-1, width)
+    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))
+    return rows / np.where(norms > 0, norms, np.nan)[:, None]
+
+
 def with_similarity(
     df: DataFrame,
     vector_col: str,
@@ -85,34 +85,20 @@ def with_similarity(
 ) -> DataFrame:
     """Add the cosine (double precision) between ``vector_col`` and one query vector.
 
-    The query is broadcast once; each Arrow batch is scored with one
-    matrix-vector product. The vector column is dropped from the result.
-    Null when either vector is null, zero or their lengths differ.
+    Each Arrow batch is scored as one matrix. The vector column is dropped from
+    the result. Null when either vector is null, zero or their lengths differ.
     """
     keep = [f for f in df.schema.fields if f.name != vector_col]
-    schema = T.StructType(keep + [T.StructField(out, T.DoubleType())])
-    q = None if query is None else np.asarray(query, dtype=np.float64)
-    shared = df.sparkSession.sparkContext.broadcast(q)
     names = [f.name for f in keep]
+    unit = unit_rows(pa.array([query or []], pa.list_(pa.float64())), len(query or []))[0]
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        qv = shared.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sims = np.full(len(batch), np.nan)
-            if qv is not None:
-                q_norm = float(np.linalg.norm(qv))
-                for i, v in enumerate(batch[vector_col].to_numpy()):
-                    if v is None or len(v) != len(qv) or q_norm == 0:
-                        continue
-                    x = np.asarray(v, dtype=np.float64)
-                    x_norm = float(np.linalg.norm(x))
-                    if x_norm > 0:
-                        sims[i] = float(x @ qv) / (x_norm * q_norm)
-            result = batch[names].copy()
-            result[out] = pd.array([None if np.isnan(x) else x for x in sims], dtype="Float64")
-            yield result
-
-    return df.mapInPandas(score, schema)
+            # Row by row, so that equal vectors get equal sums.
+            found = np.einsum("ij,j->i", unit_rows(batch.column(vector_col), len(unit)), unit) if len(unit) else np.full(batch.num_rows, np.nan)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(found, from_pandas=True)], [*names, out])
+
+    return df.mapInArrow(score, T.StructType([*keep, T.StructField(out, T.DoubleType())]))
 
 
 def vector_of(df: DataFrame, id_col: str, id_value, vector_col: str) -> list[float] | None:
@@ -137,236 +123,166 @@ def top_k_similar(
 
 # ------------------------------------------------------------- many queries
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("doc_id", T.StringType()),
-    T.StructField("similarity", T.DoubleType()),
-])
+BLOCK_ROWS = 4096
+# Similar vectors that are kept or skipped together by the index.
+GROUP_ROWS = 12
+GROUPING_ROUNDS = 4
+# Similarities are compared at this precision, beyond which equal vectors can differ by rounding.
+DIGITS = 12
 
 
-def _id_key(doc_id) -> tuple[bool, str]:
-    """Ascending id order with null ids first, as Spark sorts ascending."""
-    return (doc_id is not None, doc_id or "")
-
-
-def _local_top_k(doc_ids: np.ndarray, sims: np.ndarray, k: int) -> np.ndarray:
-    """Row positions of the local top ``k``: similarity desc, NaN last, ties by doc id."""
-    valid = ~np.isnan(sims)
-    n_valid = int(valid.sum())
-    chosen: list[int] = []
-    if n_valid:
-        idx = np.flatnonzero(valid)
-        vals = sims[idx]
-        if n_valid > k:
-            threshold = np.partition(vals, n_valid - k)[n_valid - k]
-            keep = vals >= threshold
-            idx, vals = idx[keep], vals[keep]
-        order = sorted(range(len(idx)), key=lambda j: (-vals[j], _id_key(doc_ids[idx[j]])))
-        chosen = [int(idx[j]) for j in order[:k]]
-    if len(chosen) < k:
-        nulls = np.flatnonzero(~valid)
-        nulls = sorted(nulls, key=lambda j: _id_key(doc_ids[j]))[: k - len(chosen)]
-        chosen.extend(int(j) for j in nulls)
-    return np.asarray(chosen, dtype=np.int64)
-
-
-def _scorer(chunk, k: int):
-    """Per-partition scorer over Arrow batches of stored vectors.
-
-    ``chunk`` is a broadcast of ``(query ids, query matrix, probers)``.
-    ``probers`` is None for exact search; otherwise it maps a cluster id to
-    the positions of the queries that probe it, and each stored vector is
-    scored only against those queries (the batch then has a ``cluster``
-    column). Only the local top ``k`` per query leaves the task.
+def groups_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows in which similar ones stand together, and where their groups begin.
+
+    Rows join the nearest of evenly spread centres, which move to their rows' mean a few times.
     """
+    centres = vectors[:: GROUP_ROWS]
+    for _ in range(GROUPING_ROUNDS):
+        nearest = (vectors @ centres.T).argmax(1)
+        order = nearest.argsort(kind="stable")
+        starts = np.flatnonzero(np.diff(nearest[order], prepend=-1))
+        centres = np.add.reduceat(vectors[order], starts)
+        centres /= np.maximum(np.sqrt((centres * centres).sum(1)), 1e-12)[:, None]
+    return order, starts
+
+
+def _packed(df: DataFrame, id_col: str, vector_col: str, width: int, grouped: bool) -> DataFrame:
+    """Blocks of unit vectors with their ids; rows without a usable vector come last in their block."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, BLOCK_ROWS):
+                batch = whole.slice(start, BLOCK_ROWS)
+                rows = unit_rows(batch.column(1), width)
+                usable = ~np.isnan(rows).any(axis=1)
+                order, starts = np.flatnonzero(usable), np.zeros(min(usable.sum(), 1), np.int64)
+                if grouped and len(order):
+                    own, starts = groups_of(rows[order])
+                    order = order[own]
+                ids = batch.column(0).take(pa.array(np.concatenate([order, np.flatnonzero(~usable)])))
+                binary = [pa.array([a.tobytes()], pa.binary()) for a in (rows[order], starts.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), *binary], ["ids", "rows", "starts"])
+
+    ids = T.StructField("ids", T.ArrayType(df.schema[id_col].dataType))
+    return df.select(id_col, vector_col).mapInArrow(pack, T.StructType([ids]).add("rows", "binary").add("starts", "binary"))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to shared storage and read back, so that no pair of blocks computes it again."""
+    path = workspace(df.sparkSession, f"search/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _best(ids: list, similarities: np.ndarray, k: int) -> list[tuple]:
+    """``-similarity, id`` of the best ``k``; the ids align with the similarities."""
+    if len(similarities) > k:
+        bar = np.partition(similarities, len(similarities) - k)[len(similarities) - k]
+        keep = np.flatnonzero(similarities >= bar)
+    else:
+        keep = np.arange(len(similarities))
+    return sorted((-similarities[i], _id_key(ids[i])) for i in keep)[:k]
+
+
+def _id_key(value) -> tuple:
+    """Ascending id order with null ids first, as Spark sorts ascending."""
+    return (value is not None, value if value is not None else 0)
+
+
+def _in_reach(query: np.ndarray, bounds: np.ndarray, rows: np.ndarray, edges: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of all groups that can hold one of the best ``k``, and their similarities."""
+    sizes, order = np.diff(edges), (-bounds).argsort()
+    first = np.searchsorted(sizes[order].cumsum(), k) + 1
+
+    def scored(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = np.concatenate([np.arange(edges[g], edges[g + 1]) for g in groups]) if len(groups) else np.empty(0, np.int64)
+        return own, np.round(np.einsum("ij,j->i", rows[own], query), DIGITS)
+
+    found, similarities = scored(order[:first])
+    if len(found) < k:
+        return found, similarities
+    bar = np.partition(similarities, len(found) - k)[len(found) - k]
+    more, others = scored(order[first:][bounds[order[first:]] >= bar - 10.0**-DIGITS])
+    return np.concatenate([found, more]), np.concatenate([similarities, others])
+
+
+def _score(width: int, k: int, grouped: bool):
+    """The best ``k`` of each pair of blocks for each of its queries."""
+
+    def of_block(ids: list, rows: np.ndarray, edges: np.ndarray, queries: np.ndarray) -> Iterator[list[tuple]]:
+        # Vectors without a similarity only fill up short results.
+        rest = [(None, i) for i in sorted(map(_id_key, ids[len(rows) :]))[:k]]
+        if grouped and len(rows):
+            low, high = np.minimum.reduceat(rows, edges[:-1]), np.maximum.reduceat(rows, edges[:-1])
+            bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+        elif len(rows):
+            similarities = np.round(queries @ rows.T, DIGITS)
+        for n, query in enumerate(queries):
+            if not len(rows):
+                yield rest
+            elif grouped:
+                found, own = _in_reach(query, bounds[n], rows, edges, k)
+                yield (_best([ids[i] for i in found], own, k) + rest)[:k]
+            else:
+                yield (_best(ids, similarities[n], k) + rest)[:k]
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        query_ids, query_matrix, probers = chunk.value
-        query_matrix = query_matrix.astype(np.float64)
-        q_norms = np.linalg.norm(query_matrix, axis=1)
-        q_unit = np.divide(query_matrix, q_norms[:, None], out=np.zeros_like(query_matrix), where=q_norms[:, None] > 0)
-        dim = query_matrix.shape[1]
-        all_queries = np.arange(len(query_ids))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.empty:
-                continue
-            doc_ids = batch["doc_id"].astype(object).to_numpy()
-            n = len(batch)
-            mat = np.zeros((n, dim), dtype=np.float64)
-            ok = np.zeros(n, dtype=bool)
-            for i, v in enumerate(batch["vector"].to_numpy()):
-                if v is not None and len(v) == dim:
-                    mat[i] = v
-                    ok[i] = True
-            norms = np.linalg.norm(mat, axis=1)
-            ok &= norms > 0
-            unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=ok[:, None])
-            if probers is None:
-                groups = [(np.arange(n), all_queries)]
-            else:
-                clusters = batch["cluster"].to_numpy()
-                groups = [
-                    (np.flatnonzero(clusters == c), probers[c])
-                    for c in np.unique(clusters)
-                    if c in probers
-                ]
-            rows_of: dict[int, list[np.ndarray]] = {}
-            sims_of: dict[int, list[np.ndarray]] = {}
-            for rows, queries in groups:
-                sims = unit[rows] @ q_unit[queries].T
-                sims[~ok[rows], :] = np.nan
-                for j, qi in enumerate(queries):
-                    rows_of.setdefault(int(qi), []).append(rows)
-                    sims_of.setdefault(int(qi), []).append(sims[:, j])
-            out_req, out_doc, out_sim = [], [], []
-            for qi, row_parts in rows_of.items():
-                rows = np.concatenate(row_parts)
-                col = np.concatenate(sims_of[qi])
-                if q_norms[qi] == 0:
-                    col[:] = np.nan
-                pick = _local_top_k(doc_ids[rows], col, k)
-                out_req.extend([query_ids[qi]] * len(pick))
-                out_doc.extend(doc_ids[rows][pick].tolist())
-                out_sim.extend(col[pick].tolist())
-            yield pd.DataFrame({
-                "request_id": pd.array(out_req, dtype="int64"),
-                "doc_id": pd.array(out_doc, dtype=object),
-                "similarity": pd.array([None if math.isnan(x) else x for x in out_sim], dtype="Float64"),
-            })
-
-    return score
-
-
-def _scored_chunks(spark: SparkSession, live: DataFrame, doc_side: DataFrame, k: int, probe=None) -> DataFrame | None:
-    """Partial top-k rows for all live queries, broadcast in bounded chunks.
-
-    ``probe`` maps a chunk's query matrix to its probers (see :func:`_scorer`).
-    """
-    n = live.count()
-    if n == 0:
-        return None
-    chunks = max(1, math.ceil(n / MAX_QUERIES_PER_BROADCAST))
-    parts = []
-    for c in range(chunks):
-        part = live if chunks == 1 else live.where(F.pmod(F.xxhash64("request_id"), F.lit(chunks)) == c)
-        rows = part.collect()
-        if not rows:
-            continue
-        ids = np.array([r[0] for r in rows], dtype=np.int64)
-        mat = np.array([r[1] for r in rows], dtype=np.float64)
-        shared = spark.sparkContext.broadcast((ids, mat, None if probe is None else probe(mat)))
-        parts.append(doc_side.mapInPandas(_scorer(shared, k), _PARTIAL_SCHEMA))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _final_rank(partials: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("request_id").orderBy(F.col("similarity").desc_nulls_last(), F.col("doc_id").asc())
-    return (
-        partials.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "similarity")
+            out = []
+            for i in range(batch.num_rows):
+                ids, asked = batch.column("ids")[i].as_py(), batch.column("query_ids")[i].as_py()
+                rows, queries = (np.frombuffer(batch.column(c)[i].as_py()).reshape(-1, width) for c in ("rows", "queries"))
+                edges = np.append(np.frombuffer(batch.column("starts")[i].as_py(), np.int64), len(rows))
+                for query, best in zip(asked, of_block(ids, rows, edges, queries)):
+                    out += [(query, i if known else None, None if s is None else -float(s)) for s, (known, i) in best]
+                # Queries of length zero are similar to nothing.
+                for query in asked[len(queries) :]:
+                    out += [(query, i if known else None, None) for known, i in sorted(map(_id_key, ids))[:k]]
+            columns = list(zip(*out)) or [[], [], []]
+            kinds = (batch.schema.field("query_ids").type.value_type, batch.schema.field("ids").type.value_type, pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["request_id", "doc_id", "similarity"])
+
+    return run
+
+
+def _search(queries: DataFrame, docs: DataFrame, k: int, query_vector_col: str, doc_vector_col: str, grouped: bool) -> DataFrame:
+    live = queries.where(F.col(query_vector_col).isNotNull())
+    width = (live.select(F.size(query_vector_col)).first() or [1])[0]
+    asked = _stored(_packed(live, "request_id", query_vector_col, width, False)).select(
+        F.col("ids").alias("query_ids"), F.col("rows").alias("queries")
     )
+    blocks = _packed(docs, "doc_id", doc_vector_col, width, grouped)
+    # Every query has to meet every vector; as blocks, these are few rows.
+    pairs = (_stored(blocks) if grouped else blocks).crossJoin(asked)
+    schema = T.StructType([T.StructField("request_id", queries.schema["request_id"].dataType), T.StructField("doc_id", docs.schema["doc_id"].dataType)])
+    partial = pairs.mapInArrow(_score(width, k, grouped), schema.add("similarity", "double"))
+    order = Window.partitionBy("request_id").orderBy(*_ranked(F.col("similarity"), "doc_id"))
+    ranked = partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("request_id", F.col("rank").cast("int").alias("rank"), "doc_id", "similarity")
 
 
 def search_many(
-    spark: SparkSession,
     queries: DataFrame,
     docs: DataFrame,
     k: int = 10,
     query_vector_col: str = "query_embedding",
     doc_vector_col: str = "embedding_vector",
 ) -> DataFrame:
-    """Exact top ``k`` documents for every query with a non-null vector.
+    """The top ``k`` documents for every query with a non-null vector.
 
-    ``queries`` has ``request_id`` and a vector column; ``docs`` has
-    ``doc_id`` and a vector column. Returns ``request_id, rank, doc_id,
-    similarity``. Repeated document rows are separate candidates.
+    ``queries`` has a unique ``request_id`` and a vector column, all vectors of
+    one length; ``docs`` has ``doc_id`` and a vector column. Returns ``request_id,
+    rank, doc_id, similarity``. Repeated document rows are separate candidates.
     """
-    live = queries.where(F.col(query_vector_col).isNotNull()).select("request_id", query_vector_col)
-    doc_side = docs.select("doc_id", F.col(doc_vector_col).alias("vector"))
-    partials = _scored_chunks(spark, live, doc_side, k)
-    if partials is None:
-        partials = spark.createDataFrame([], _PARTIAL_SCHEMA)
-    return _final_rank(partials, k)
+    return _search(queries, docs, k, query_vector_col, doc_vector_col, grouped=False)
 
 
-def search_many_approx(
-    spark: SparkSession,
+def search_many_indexed(
     queries: DataFrame,
     docs: DataFrame,
     k: int = 10,
     query_vector_col: str = "query_embedding",
     doc_vector_col: str = "embedding_vector",
-    clusters: int | None = None,
-    probes: int | None = None,
-    seed: int = 7,
 ) -> DataFrame:
-    """Approximate top ``k`` per query with an inverted-file (k-means) index.
-
-    Stored vectors are clustered with MLlib k-means (cosine distance, fitted
-    on a bounded sample) and every vector is tagged with its cluster. Query
-    vectors are broadcast in bounded chunks together with their ``probes``
-    nearest clusters; each task scores a stored vector only against the
-    queries probing its cluster and keeps its local top ``k``, so no
-    query-vector pair becomes a row. Returned similarities are exact cosines.
-    Null or zero vectors are last-ranked candidates of every query, so every
-    query returns ``min(k, candidates)`` rows when its probed clusters hold
-    at least ``k`` vectors.
-    """
-    live = queries.where(F.col(query_vector_col).isNotNull()).select(
-        "request_id", F.col(query_vector_col).alias("qv")
-    )
-    doc_side = docs.select("doc_id", F.col(doc_vector_col).alias("dv"))
-    norm = F.aggregate(F.col("dv"), F.lit(0.0), lambda acc, x: acc + x * x)
-    usable = doc_side.where(F.col("dv").isNotNull() & (norm > 0))
-    unusable = doc_side.where(F.col("dv").isNull() | (norm <= 0))
-    n_docs = usable.count()
-    if n_docs == 0:
-        return search_many(spark, queries, docs, k, query_vector_col, doc_vector_col)
-    n_clusters = clusters or max(1, min(MAX_CLUSTERS, n_docs // max(k, 1), int(round(math.sqrt(n_docs)))))
-    n_probe = probes or max(1, math.ceil(n_clusters * PROBE_FRACTION))
-    if n_clusters <= 1 or n_probe >= n_clusters:
-        return search_many(spark, queries, docs, k, query_vector_col, doc_vector_col)
-    # k-means passes over its input once per iteration: compute the vectors
-    # once, and fit on a bounded random sample of them (every vector is still
-    # assigned to its nearest centroid below).
-    fraction = min(1.0, MAX_TRAINING_VECTORS / n_docs)
-    sample = usable if fraction >= 1.0 else usable.sample(fraction=fraction, seed=seed)
-    vec = sample.withColumn("features", array_to_vector(F.col("dv"))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
-                       predictionCol="cluster", maxIter=20).fit(vec)
-    finally:
-        vec.unpersist()
-    assigned = model.transform(usable.withColumn("features", array_to_vector(F.col("dv")))).select(
-        "doc_id", "dv", "cluster"
-    )
-    centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    c_norm = np.linalg.norm(centers, axis=1)
-    c_unit = np.divide(centers, c_norm[:, None], out=np.zeros_like(centers), where=c_norm[:, None] > 0)
-
-    def probe(query_matrix: np.ndarray) -> dict[int, np.ndarray]:
-        """Cluster id -> positions of the queries whose nearest clusters include it."""
-        s = query_matrix @ c_unit.T
-        nearest = np.argsort(-s, axis=1, kind="stable")[:, :n_probe]
-        probers: dict[int, list[int]] = {}
-        for qi, row in enumerate(nearest):
-            for c in row:
-                probers.setdefault(int(c), []).append(qi)
-        return {c: np.asarray(v, dtype=np.int64) for c, v in probers.items()}
-
-    live_vectors = live.select("request_id", "qv")
-    partials = _scored_chunks(spark, live_vectors, assigned.select("doc_id", F.col("dv").alias("vector"), "cluster"), k, probe)
-    if partials is None:
-        return _final_rank(spark.createDataFrame([], _PARTIAL_SCHEMA), k)
-    # Null or zero vectors rank last for every query, so at most the k
-    # smallest of their ids can ever be returned: attach those ids to each query.
-    filler_ids = [r[0] for r in unusable.select("doc_id").orderBy(F.col("doc_id").asc()).limit(k).collect()]
-    fillers = live.select(
-        "request_id",
-        F.explode(F.array(*[F.lit(d).cast("string") for d in filler_ids]) if filler_ids else F.array().cast("array<string>")).alias("doc_id"),
-    ).select("request_id", "doc_id", F.lit(None).cast("double").alias("similarity"))
-    return _final_rank(partials.unionByName(fillers), k)
+    """As :func:`search_many`, skipping groups of vectors that can't hold one of the top ``k``."""
+    return _search(queries, docs, k, query_vector_col, doc_vector_col, grouped=True)
