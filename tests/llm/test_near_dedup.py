@@ -58,3 +58,16 @@ def test_odd_rows(spark, odd):
     left = keep_one_of_each(odd)
     assert left.columns == odd.columns and left.count() == odd.count() - 1
     assert near_duplicates(odd.limit(0)).count() == 0
+
+
+def test_large_ids_beside_a_null_one(spark):
+    big = 2**60 + 1
+    rows = [(None, "no id"), (big, "one two three"), (big + 2, "one two three"), (big + 4, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {None: None, big: big, big + 2: big, big + 4: big + 4}
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, "a b c d e f"), (5, "a b c d e f"), (5, "nothing like it"), (6, "also alone"), (7, "x y z"), (7, "only here")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, keep_one_of_each(docs).collect())) == sorted([r for r in rows if r != (5, "a b c d e f")])

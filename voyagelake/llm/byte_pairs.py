@@ -21,13 +21,15 @@ import regex
 # How the rank files' vocabulary cuts a text before encoding each piece.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# States and remembered words per process; beyond these the tables start anew.
-MAX_STATES = 200_000
+# Moves and remembered words per process; beyond these the tables start anew.
+MAX_MOVES = 400_000
+MAX_PAIRS = 400_000
 MAX_WORDS = 600_000
 
-# An open token: tokens decided but not emitted, the token before, and the bytes read of this one.
-Thread = tuple[tuple[int, ...], int, bytes]
-START: tuple[Thread, ...] = (((), -1, b""),)
+# An open token: tokens decided but not emitted, the token before, and the bytes
+# read of this one, as a place in the tree of all tokens.
+Thread = tuple[tuple[int, ...], int, int]
+START: tuple[Thread, ...] = (((), -1, 0),)
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -41,24 +43,42 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.open = {token[:n] for token in ranks for n in range(1, len(token))}
         self.pairs: dict[tuple[int, int], bool] = {}
+        # The tree of tokens: a place and the next byte lead to a place; 0 is the root.
+        self.tree: dict[int, int] = {}
+        self.token_at, self.goes_on = [-1], bytearray(1)
+        for token, rank in ranks.items():
+            place = 0
+            for byte in token:
+                self.goes_on[place] = 1
+                step = place << 8 | byte
+                place = self.tree.get(step, 0)
+                if not place:
+                    place = self.tree[step] = len(self.token_at)
+                    self.token_at.append(-1)
+                    self.goes_on.append(0)
+            self.token_at[place] = rank
         self._restart()
 
     def _restart(self) -> None:
         self.states = [START]
         self.numbers = {START: 0}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # A state and the next byte lead to a state and the tokens to emit.
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def merged(self, piece: bytes) -> list[int]:
         """The encoding by repeated merging, for pieces as short as two tokens."""
+        rank_of, never = self.ranks.get, len(self.ranks)
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            ranked = [(self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(ranked)
-            if rank == len(self.ranks):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        ranked = [rank_of(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranked and (best := min(ranked)) < never:
+            i = ranked.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranked[i]
+            if i:
+                ranked[i - 1] = rank_of(parts[i - 1] + parts[i], never)
+            if i < len(ranked):
+                ranked[i] = rank_of(parts[i] + parts[i + 1], never)
         return [self.ranks[p] for p in parts]
 
     def fits(self, before: int, token: int) -> bool:
@@ -66,8 +86,8 @@ class Transducer:
         known = self.pairs.get((before, token))
         if known is None:
             pair = [token] if before < 0 else [before, token]
-            known = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
-            if len(self.pairs) >= 4 * MAX_STATES:
+            known = self.merged(b"".join([self.tokens[t] for t in pair])) == pair
+            if len(self.pairs) >= MAX_PAIRS:
                 self.pairs.clear()
             self.pairs[before, token] = known
         return known
@@ -75,37 +95,45 @@ class Transducer:
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens to emit, added to the tables."""
         threads: list[Thread] = []
-        for decided, before, read in self.states[state]:
-            grown = read + bytes((byte,))
-            if grown in self.open:
-                threads.append((decided, before, grown))
-            token = self.ranks.get(grown)
-            if token is not None and self.fits(before, token):
-                threads.append((decided + (token,), token, b""))
-        shared = 0
-        first = threads[0][0]
-        while shared < len(first) and all(len(t[0]) > shared and t[0][shared] == first[shared] for t in threads):
-            shared += 1
-        after = tuple(sorted((decided[shared:], before, read) for decided, before, read in threads))
+        for decided, before, place in self.states[state]:
+            place = self.tree.get(place << 8 | byte)
+            if place is None:
+                continue
+            if self.goes_on[place]:
+                threads.append((decided, before, place))
+            token = self.token_at[place]
+            if token >= 0 and self.fits(before, token):
+                threads.append(((*decided, token), token, 0))
+        first, shared = threads[0][0], 0
+        if first:
+            # Sorted, the first and the last differ as early as any two.
+            least, most = min(t[0] for t in threads), max(t[0] for t in threads)
+            while shared < len(least) and least[shared] == most[shared]:
+                shared += 1
+            if shared:
+                threads = [(decided[shared:], before, place) for decided, before, place in threads]
+        after = tuple(threads)
         number = self.numbers.get(after)
         if number is None:
             number = self.numbers[after] = len(self.states)
             self.states.append(after)
-            self.moves.append({})
-        self.moves[state][byte] = number, first[:shared]
-        return number, first[:shared]
+        move = self.moves[state << 8 | byte] = number, first[:shared]
+        return move
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        if len(self.states) > MAX_STATES:
+        if len(self.moves) > MAX_MOVES:
             self._restart()
         ids: list[int] = []
-        state = 0
+        state, known = 0, self.moves.get
         for byte in piece:
-            move = self.moves[state].get(byte)
-            state, emitted = move if move is not None else self._move(state, byte)
-            ids += emitted
-        ids += next(decided for decided, _, read in self.states[state] if not read)
+            state, emitted = known(state << 8 | byte) or self._move(state, byte)
+            if emitted:
+                ids += emitted
+        for decided, _, place in self.states[state]:
+            if not place:
+                ids += decided
+                break
         return ids
 
 

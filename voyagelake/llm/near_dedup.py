@@ -52,17 +52,18 @@ def shingles(text: str, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
 
 
-SKETCHES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
+# Ids travel as text: pandas would round large ones beside a null.
+SKETCHES = "doc_id string, text_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
 
 
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"].fillna(""), strict=True):
+        for doc_id, text_id, text in zip(batch["doc_id"], batch["text_id"], batch["text"].fillna(""), strict=True):
             found = shingles(text)
             names = [np.int64(np.uint64(xxh3_64_intdigest(found.tobytes(), seed))) for seed in (0, 1)]
-            rows.append((doc_id, len(found), *names, found[:SKETCH]))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in SKETCHES.split(", ")]).astype({"doc_id": "Int64"})
+            rows.append((doc_id, text_id, len(found), *names, found[:SKETCH]))
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in SKETCHES.split(", ")])
 
 
 @F.pandas_udf(BinaryType())
@@ -169,31 +170,46 @@ def similar_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return links.union(_confirmed(rest, docs, percent))
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The group of near-duplicates of each document.
-
-    Returns ``doc_id, n_shingles, component_id, kept``. Two documents are linked if
-    their distinct five-word shingles are at least ``percent`` alike; a component
-    holds all that links reach and is named for its smallest id, which is kept.
-    Null and blank texts have no shingles and are linked with nothing. Repeats of
-    a row share its result; a null id never names a component. Other columns are ignored.
-    """
-    sketches = stored(docs.select("doc_id", "text").mapInPandas(_sketched, SKETCHES), "sketches")
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """:func:`near_duplicates` with ``text_id``, which tells texts that share an id apart."""
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
+    sketches = rows.mapInPandas(_sketched, SKETCHES)
+    sketches = stored(sketches.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "sketches")
     named = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
+    one_set = F.struct("set_a", "set_b")
+    shared = named.groupBy("doc_id").agg(F.min(one_set).alias("low"), F.max(one_set).alias("high")).filter("low != high").select("doc_id")
+    named = named.join(broadcast_if_small(stored(shared, "shared-ids")), "doc_id", "left_anti")
     classes = named.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch"), F.count("*").alias("copies")
     )
     classes = stored(classes, "distinct-sets")
     grouped = components(similar_links(classes.select("id", "n", "sketch"), docs, percent))
     joined = classes.select("set_a", "set_b", "id", "copies").join(grouped.withColumnRenamed("node", "id"), "id", "left")
-    # Only documents with copies or links can belong to another one's component.
-    moved = joined.filter("copies > 1 OR component IS NOT NULL").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    # A document with an id of its own, without copies and links, is its own component. Its set may still be that of a shared id.
+    repeated = sketches.join(broadcast_if_small(shared), "doc_id", "left_semi").select("set_a", "set_b").distinct()
+    joined = joined.join(repeated.withColumn("again", F.lit(True)), ["set_a", "set_b"], "left")
+    moved = joined.filter("copies > 1 OR component IS NOT NULL OR again").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     result = sketches.drop("sketch").join(broadcast_if_small(stored(moved, "set-components")), ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return result.select("doc_id", "text_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The group of near-duplicates of each document.
+
+    Returns ``doc_id, n_shingles, component_id, kept``. Two documents are linked if
+    their distinct five-word shingles are at least ``percent`` alike; a component
+    holds all that links reach and is named for its smallest id, which is kept.
+    Null and blank texts have no shingles and are linked with nothing. Repeats of
+    a row share its result; a null id never names a component. Where one id stands
+    for different texts, each of them only joins a component that holds a copy of
+    it. Other columns are ignored.
+    """
+    return _grouped(docs, percent).drop("text_id")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id, columns unchanged."""
-    gone = stored(near_duplicates(docs, percent).filter("NOT kept").select(F.col("doc_id").alias("gone")).distinct(), "near-duplicates")
-    return docs.join(broadcast_if_small(gone), F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = _grouped(docs, percent).filter("NOT kept").select(F.col("doc_id").alias("gone"), F.col("text_id").alias("gone_text"))
+    gone = broadcast_if_small(stored(gone.distinct(), "near-duplicates"))
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")) & (F.xxhash64("text") == F.col("gone_text")), "left_anti")

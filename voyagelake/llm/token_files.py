@@ -9,6 +9,7 @@ once. Blocks and documents are in ascending order of document id.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,7 +53,8 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
     """Encode every whole text, add ``end_id``, and write the ids to ``path``.
 
     A null text counts as empty, so it is the end id alone. Null document ids
-    come first; rows that share an id are ordered by their text.
+    come first; rows that share an id are ordered by their text. An empty table
+    gives a file without blocks, and other columns are ignored.
     """
     with open(tokenizer_path, "rb") as file:
         data = file.read()
@@ -60,7 +62,7 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
     bits = bits_for(max(load_tokenizer(data).get_vocab_size(with_added_tokens=True), end_id + 1))
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(load_tokenizer(shared.value), lambda ids: np.array(ids, "<u4").tobytes(), spaced=False)
+        words = WordTokens(load_tokenizer(shared.value), lambda ids: array("I", ids).tobytes(), spaced=False)
         end = np.array([end_id], "<u4").tobytes()
         part, block, before, size = TaskContext.get().partitionId(), 0, 0, 0
         doc_ids, lengths, held = [], [], []
@@ -71,10 +73,9 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
         for batch in batches:
-            ids = batch["doc_id"].astype("Int64")
-            for doc_id, found in zip(ids, words.of(batch["text"].fillna("")), strict=True):
+            for doc_id, found in zip(batch["doc_id"], words.of(batch["text"].fillna("")), strict=True):
                 packed = b"".join([*found, end])
-                doc_ids.append(None if doc_id is pd.NA else int(doc_id))
+                doc_ids.append(None if doc_id is None else int(doc_id))
                 lengths.append(len(packed) // 4)
                 held.append(packed)
                 size += lengths[-1]
@@ -86,7 +87,9 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
             yield finished()
 
     ordered = docs.select("doc_id", "text").repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id")
-    ordered.sortWithinPartitions("doc_id", "text").mapInPandas(blocks, BLOCKS).write.parquet(path)
+    # Ids travel as text: pandas would round large ones beside a null.
+    rows = ordered.sortWithinPartitions("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("string"))
+    rows.mapInPandas(blocks, BLOCKS).write.parquet(path)
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -112,8 +115,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 lengths = np.asarray(b.lengths, np.int64)
                 starts = np.cumsum(lengths) - lengths
                 sums = [zlib.crc32(unpack(b.packed, b.bits, s, n).tobytes()) for s, n in zip(starts, lengths, strict=True)]
-                doc_ids = pd.array([None if i is None or i != i else int(i) for i in b.doc_ids], "Int64")
+                doc_ids = pd.array([None if i is None else int(i) for i in b.doc_ids], "Int64")
                 yield pd.DataFrame({"doc_id": doc_ids, "start": b.first + starts, "n_tokens": lengths, "ids_crc32": sums})
 
-    columns = read_blocks(spark, path).select("first", "bits", "doc_ids", "lengths", "packed")
+    columns = read_blocks(spark, path).select("first", "bits", F.col("doc_ids").cast("array<string>").alias("doc_ids"), "lengths", "packed")
     return columns.mapInPandas(unpacked, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

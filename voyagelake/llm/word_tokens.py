@@ -1,28 +1,49 @@
 """Token ids of words, as a tokenizer file's own library gives them.
 
 Words between single spaces are encoded once per process and looked up after
-that; only new words reach the library, in batches.
+that. Plain words go straight to the tokenizer's model, which is much faster than
+its whole chain of steps; all others go through the library.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 from tokenizers import Tokenizer
 
-MAX_WORDS = 600_000
-TEXTS_AT_ONCE = 64
+MAX_WORDS = 900_000
+
+# Letters that normalising changes in case at most; words of them are never split.
+SMALL = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+LETTERS = SMALL + SMALL.upper() + "ßÿ"
+# ASCII signs other than the apostrophe, which can belong to a word's ending.
+SIGNS = r"!-&(-@\[-`{-~"
+# Such letters and signs, with single line breaks between them: always split where one kind ends.
+SIMPLE = re.compile(f" ?[{LETTERS}{SIGNS}]+(?:\n[{LETTERS}{SIGNS}]+)*").fullmatch
+PLAIN = re.compile(f" ?[{LETTERS}]+").fullmatch
+PARTS = re.compile(f" ?[{LETTERS}]+| ?[{SIGNS}\n]+").findall
+
+
+def byte_signs() -> dict[int, str]:
+    """The visible character that stands for each byte in a byte-level vocabulary.
+
+    Visible characters stand for themselves; the others are numbered from 256 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+BYTE_SIGNS = byte_signs()
 
 
 class WordTokens(dict):
     """What ``value`` makes of each word's ids; values of adjoining pieces must add up.
 
-    A full stop or comma after a letter is a piece of its own, so a word is looked
-    up without it. Where the tokenizer ignores case, ASCII words are looked up in
-    lower case.
-
     ``spaced`` keeps the space before a word, for tokenizers that put it into the
     word's first token. Their texts can't be cut at a space beside other white
     space, and no text can be cut within a special token; the library encodes
@@ -32,60 +53,63 @@ class WordTokens(dict):
     def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], object], spaced: bool, known: dict | None = None):
         super().__init__(known or {})
         self.known, self.tokenizer, self.value = known or {}, tokenizer, value
+        self.runs: dict[str, object] = {}
         self.space = " " if spaced else ""
-        self.caseless = self._ignores_case()
+        self.model, self.caseless = tokenizer.model, self._ids(LETTERS) == self._ids(LETTERS.lower())
+        self.direct = all(self._encoded(w) == self._modelled(w) for w in (self.space + LETTERS, self.space + "a", SMALL))
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-    def _ignores_case(self) -> bool:
-        upper, lower = self.tokenizer.encode_batch_fast(["ABCDEFG HIJKLMNOPQRS TUVWXYZ", "abcdefg hijklmnopqrs tuvwxyz"], add_special_tokens=False)
-        return upper.ids == lower.ids
-
-    def _pieces(self, word: str) -> list[str]:
-        """The parts of a word under which its value is looked up."""
-        if self.caseless and word.isascii():
-            word = word.lower()
-        # In lower case a letter can get an accent of its own, which would join the mark.
-        marked = word[-1:] in (".", ",") and word[-2:-1].lower().isalpha()
-        return [word[:-1], word[-1]] if marked else [word]
-
-    def _whole(self, text: str) -> bool:
-        return any(s in text for s in self.special)
-
-    def _cut(self, text: str) -> list[str] | None:
-        """The words of a text, or None if it must stay whole."""
-        if self._whole(text):
-            return None
-        first, *rest = text.split(" ")
-        return [first, *(self.space + w for w in rest)] if self.space else [first, *rest]
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _splits_space_run(self, word: str) -> bool:
-        bare = word.removeprefix(" ")
-        return bool(self.space) and (not bare or bare[0].isspace() or bare[-1].isspace())
+    def _encoded(self, text: str) -> object:
+        return self.value(self._ids(text))
 
-    def _encoded(self, texts: list[str]) -> Iterator[object]:
-        return (self.value(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def _modelled(self, word: str) -> object:
+        """The value of a word of plain letters, from the byte-level model alone."""
+        if self.caseless:
+            word = word.lower()
+        if self.space or not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return self.value([t.id for t in self.model.tokenize(word)])
+
+    def _signs(self, run: str) -> object:
+        """The value of a run of signs and line breaks between letters."""
+        value = self.runs.get(run)
+        if value is None:
+            value = self.runs[run] = self._encoded(run)
+        return value
+
+    def __missing__(self, word: str) -> object:
+        if len(self) + len(self.runs) >= MAX_WORDS:
+            self.clear()
+            self.runs.clear()
+            self.update(self.known)
+        if self.direct and PLAIN(word):
+            value = self._modelled(word)
+        elif self.space and (not (bare := word.removeprefix(" ")) or bare[0].isspace() or bare[-1].isspace()):
+            raise SpaceRun
+        elif self.direct and SIMPLE(word):
+            value = reduce(add, [self[p] if PLAIN(p) else self._signs(p) for p in PARTS(word)])
+        else:
+            value = self._encoded(word)
+        self[word] = value
+        return value
 
     def of(self, texts: Iterable[str]) -> Iterator[list[object]]:
         """For each text, the values of its words, or of the whole text as one."""
-        texts = list(texts)
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[at : at + TEXTS_AT_ONCE]
-            cut = [self._cut(text) for text in some]
-            if len(self) > MAX_WORDS:
-                self.clear()
-                self.update(self.known)
-            new = [w for w in {w for words in cut if words for w in words} if w not in self]
-            runs = {w for w in new if self._splits_space_run(w)}
-            pieces = {w: self._pieces(w) for w in new if w not in runs}
-            unknown = [p for p in {p for parts in pieces.values() for p in parts} if p not in self]
-            self.update(zip(unknown, self._encoded(unknown), strict=True))
-            for word, (first, *rest) in pieces.items():
-                self[word] = self[first] + self[rest[0]] if rest else self[first]
-            for text, words in zip(some, cut, strict=True):
-                if words is None or (runs and not runs.isdisjoint(words)):
-                    yield list(self._encoded([text]))
-                else:
-                    yield [self[w] for w in words]
+        for text in texts:
+            first, *rest = text.split(" ")
+            try:
+                if any(s in text for s in self.special):
+                    raise SpaceRun
+                yield [self[first], *[self[" " + w] for w in rest]] if self.space else [self[w] for w in (first, *rest)]
+            except SpaceRun:
+                yield [self._encoded(text)]
+
+
+class SpaceRun(Exception):
+    """A text can't be cut at its single spaces."""
 
 
 @lru_cache(maxsize=2)
