@@ -20,7 +20,9 @@ from voyagelake.functions.text import classify, extract_reason, summarize
 from voyagelake.functions.embedding import embed
 from voyagelake.operators import joins, rollups, search, silver
 from voyagelake.functions.vectors import probability_of
-from voyagelake.plans import enrichment, gold, medallion, model, port_queue, snapshots, voyages
+from voyagelake.plans import delay_chains as chains
+from voyagelake.plans import disruptions, enrichment, gold, medallion, model, port_queue, snapshots, voyages
+from voyagelake.plans import schedule_history as history
 from voyagelake.schemas import SCHEDULE_COLUMNS
 from voyagelake.session import folder_exists, tune, workspace
 from voyagelake.sources import loads
@@ -338,6 +340,28 @@ def port_queue_history(spark: SparkSession, root: str) -> DataFrame:
     return port_queue.queue_history(latest_schedules(_landing(spark, root)))
 
 
+def delay_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Each late voyage's place in its vessel's run of late voyages, and the delay it may have inherited."""
+    return chains.delay_chains(latest_schedules(_landing(spark, root)))
+
+
+def port_disruptions(spark: SparkSession, root: str) -> DataFrame:
+    """The disruptions of each port by cause, with the voyages that arrived meanwhile."""
+    landing = _landing(spark, root)
+    return disruptions.port_disruptions(latest_notices(landing).where(F.col("doc_id").isNotNull()), latest_schedules(landing))
+
+
+SCHEDULE_HISTORY = "silver.schedule_history"
+
+
+def schedule_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each voyage's schedule, stored with the time during which it was the latest known."""
+    lake = lake_for(spark, root)
+    landed = loads.landed(_landing(spark, root).lines("schedules"), "schedules")
+    medallion.replace(lake, history.schedule_history(landed), SCHEDULE_HISTORY)
+    return lake.table(SCHEDULE_HISTORY)
+
+
 SNAPSHOT_WEEKS = (dt.date(2026, 2, 2), dt.date(2026, 5, 25))
 
 
