@@ -115,7 +115,7 @@ def read_text_files(
         F.col("value"),
     )
     if pattern:
-        files = files.where(F.col("source_file").rlike(pattern))
+        files = matching_files(files, pattern)
     lines = files.select(
         "source_file",
         "landed_at",
