@@ -23,6 +23,9 @@ MIN_CHARS = 20
 COUNTED_LETTERS = "aeinrt"
 COUNT_BITS = 10
 
+# Lines that make up more than this part of all lines are handled once, not at each place: at most so many.
+FREQUENT_LINES = 10_000
+
 
 def length_band(length: Column, min_chars: int) -> Column:
     """How often a length has doubled from ``min_chars``."""
@@ -34,42 +37,29 @@ def allowed_edits(band: Column, max_edits: int | None) -> Column:
     return band + 1 if max_edits is None else F.lit(max_edits)
 
 
-def _key(line: Column, band: Column, i: Column, edits: Column, shift: Column, min_chars: int) -> Column:
-    """A key of segment ``i`` on the grid of ``band``, read ``shift`` characters further on."""
-    size = F.floor(F.call_function("shiftleft", F.lit(max(min_chars, 1)), band) / (edits + 1)).cast("int")
-    return F.xxhash64(band, i, F.substring(line, i * size + shift + 1, size))
-
-
-def segment_keys(line: Column, max_edits: int | None, min_chars: int) -> Column:
-    """The index keys of a line: band, segment number and content."""
-
-    def keys(band: Column) -> Column:
-        edits = allowed_edits(band, max_edits)
-        return F.transform(F.sequence(F.lit(0), edits), lambda i: _key(line, band, i, edits, F.lit(0), min_chars))
+def segment_keys(lines: DataFrame, probe: bool, max_edits: int | None, min_chars: int) -> DataFrame:
+    """The keys of the segments of each line: ``a, key``, with ``line`` and its name ``a`` given.
 
-    return bind(length_band(F.length(line), min_chars), keys)
-
-
-def probe_keys(line: Column, max_edits: int | None, min_chars: int) -> Column:
-    """The keys under which equally long or shorter lines near this one may be indexed.
-
-    Some whole segment ``i`` has exactly ``i`` edits before it and the rest after
-    it, which bounds how far it can have moved.
+    A line of a band is indexed by ``edits + 1`` segments, the first half measured
+    from its start and the rest from its end. Some segment stays whole in any near
+    line, with at most as many edits before it as there are segments before it,
+    and likewise after it; this bounds how far it can have moved from either end.
+    With ``probe``, a line is read at all these places, for its own band and for
+    that of slightly shorter lines.
     """
-
-    def of_band(band: Column) -> Column:
-        edits = allowed_edits(band, max_edits)
-
-        def of_segment(i: Column) -> Column:
-            return F.transform(F.sequence(F.greatest(-i, i - edits), i), lambda shift: _key(line, band, i, edits, shift, min_chars))
-
-        return F.flatten(F.transform(F.sequence(F.lit(0), edits), of_segment))
-
-    def of_length(length: Column) -> Column:
-        own = length_band(length, min_chars)
-        return F.flatten(F.transform(F.sequence(length_band(length - allowed_edits(own, max_edits), min_chars), own), of_band))
-
-    return F.array_distinct(bind(F.length(line), of_length))
+    length, band, i = F.col("length"), F.col("band"), F.col("i")
+    own = length_band(length, min_chars)
+    shortest = length_band(length - allowed_edits(own, max_edits), min_chars) if probe else own
+    edits = allowed_edits(band, max_edits)
+    moved = F.least(i, edits - i) if probe else F.lit(0)
+    size = F.floor(F.call_function("shiftleft", F.lit(max(min_chars, 1)), band) / (edits + 1)).cast("int")
+    start = F.when(i <= edits - i, i * size).otherwise(length - (edits - i + 1) * size)
+    # Rows instead of nested arrays: their expressions run as compiled code.
+    rows = lines.select("a", "line", F.length("line").alias("length"))
+    rows = rows.select("*", F.explode(F.sequence(shortest, own)).alias("band"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), edits)).alias("i"))
+    rows = rows.select("*", F.explode(F.sequence(-moved, moved)).alias("shift"))
+    return rows.select("a", F.xxhash64(band, i, F.substring("line", start + F.col("shift") + 1, size)).alias("key"))
 
 
 def letter_counts(line: Column) -> Column:
@@ -93,32 +83,38 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return rows.filter(long_enough).withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit("b"), "line")})
 
 
-def near_pairs(lines: DataFrame, docs: DataFrame, max_edits: int | None, min_chars: int) -> DataFrame:
-    """Pairs of different lines within the allowed edits, as names ``x`` and ``y``; each pair once.
+def _first_of_frequent(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``lines`` with only the first place of each line that makes up a large share of all."""
+    least = (distinct.agg(F.sum("n")).first()[0] or 0) / FREQUENT_LINES
+    frequent = distinct.filter(F.col("n") > least).select("a", "b", "first")
+    joined = lines.join(F.broadcast(frequent), ["a", "b"], "left")
+    return joined.filter(F.col("first").isNull() | (F.struct("doc_id", "text_hash", "at") == F.col("first"))).drop("first")
 
-    ``lines`` has one row per distinct line with its keys; texts are read again
-    from ``docs``, for the lines of candidate pairs only.
+
+def near_pairs(lines: DataFrame, distinct: DataFrame, max_edits: int | None, min_chars: int) -> DataFrame:
+    """Pairs of different lines within the allowed edits: ``x`` and ``y``, rows of ``distinct``; each pair once.
+
+    Only keys and short names are shuffled to find candidates. Their lengths and
+    letters are compared next, and texts are read for the pairs that remain.
     """
-    name = F.struct("a", "b")
-    index = lines.select(name.alias("x"), F.col("size").alias("size_x"), F.col("letters").alias("letters_x"), F.explode("segments").alias("key"))
-    probe = lines.select(
-        name.alias("y"), F.col("size").alias("size_y"), F.col("letters").alias("letters_y"), F.explode("probes").alias("key")
-    )
-    # Equally long lines find each other; one of the two finds is enough.
-    once = (F.col("size_x") < F.col("size_y")) | (F.col("x") < F.col("y"))
-    edits = lambda size: allowed_edits(length_band(size, min_chars), max_edits)
-    near = (F.col("size_y") - F.col("size_x")).between(0, edits(F.col("size_x")))
-    near &= counts_apart(F.col("letters_x"), F.col("letters_y")) <= 2 * edits(F.col("size_x"))
-    found = index.join(probe, "key").filter(once & near)
-    pairs = found.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-    pairs = stored(pairs, "line-candidates")
-    wanted = stored(pairs.select(F.explode(F.array("x", "y")).alias("n")).distinct().select("n.*"), "candidate-lines")
-    texts = _lines(docs, min_chars).join(broadcast_if_small(wanted), ["a", "b"], "left_semi")
-    texts = stored(texts.groupBy("a", "b").agg(F.min("line").alias("line")).select(name.alias("n"), "line"), "candidate-texts")
-    both = pairs.join(texts.select(F.col("n").alias("x"), F.col("line").alias("left")), "x")
-    both = both.join(texts.select(F.col("n").alias("y"), F.col("line").alias("right")), "y")
-    shorter = F.least(F.length("left"), F.length("right"))
-    return both.filter(F.call_function("levenshtein", "left", "right", edits(shorter)) >= 0).select("x", "y")
+    once = _first_of_frequent(lines, distinct)
+    keys = lambda probe: segment_keys(once, probe, max_edits, min_chars).repartition("key").distinct()
+    met = keys(False).withColumnRenamed("a", "x").join(keys(True).withColumnRenamed("a", "y"), "key").filter("x != y")
+    met = stored(met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "line-candidates")
+
+    known = distinct.select("a", F.struct("a", "b", "first", "size", "letters").alias("known"))
+    pairs = met.join(known.toDF("x", "left"), "x").join(known.toDF("y", "right"), "y").select(F.col("left").alias("x"), F.col("right").alias("y"))
+    edits = allowed_edits(length_band(F.least("x.size", "y.size"), min_chars), max_edits)
+    near = (F.abs(F.col("x.size") - F.col("y.size")) <= edits) & (counts_apart(F.col("x.letters"), F.col("y.letters")) <= 2 * edits)
+    pairs = stored(pairs.filter(near).select(*(F.struct(f"{c}.a", f"{c}.b", f"{c}.first").alias(c) for c in "xy")), "like-lines")
+
+    wanted = stored(pairs.select(F.explode(F.array("x", "y")).alias("n")).select("n.a", "n.b").distinct(), "candidate-lines")
+    texts = once.join(broadcast_if_small(wanted), ["a", "b"], "left_semi")
+    texts = stored(texts.groupBy("a", "b").agg(F.min("line").alias("line")).select(F.struct("a", "b").alias("n"), "line"), "candidate-texts")
+    name = lambda c: F.struct(f"{c}.a", f"{c}.b")
+    both = pairs.join(texts.toDF("l", "left"), name("x") == F.col("l")).join(texts.toDF("r", "right"), name("y") == F.col("r"))
+    edits = allowed_edits(length_band(F.least(F.length("left"), F.length("right")), min_chars), max_edits)
+    return both.filter(F.call_function("levenshtein", "left", "right", edits) >= 0).select("x", "y")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -132,19 +128,12 @@ def repeated_lines(docs: DataFrame, max_edits: int | None = None, min_chars: int
     place = F.struct("doc_id", "text_hash", "at")
     distinct = lines.groupBy("a", "b").agg(
         F.min(place).alias("first"), F.count("*").alias("n"),
-        F.any_value(F.length("line")).alias("size"), F.any_value(letter_counts(F.col("line"))).alias("letters"),
-        F.any_value(segment_keys(F.col("line"), max_edits, min_chars)).alias("segments"),
-        F.any_value(probe_keys(F.col("line"), max_edits, min_chars)).alias("probes"),
+        F.max(F.length("line")).alias("size"), F.max(letter_counts(F.col("line"))).alias("letters"),
     )
     distinct = stored(distinct, "distinct-lines")
-    near = near_pairs(distinct, docs, max_edits, min_chars)
-    firsts = distinct.select(F.struct("a", "b").alias("name"), "first")
-    ordered = (
-        near.join(firsts.select(F.col("name").alias("x"), F.col("first").alias("first_x")), "x")
-        .join(firsts.select(F.col("name").alias("y"), F.col("first").alias("first_y")), "y")
-    )
-    later = ordered.select(F.when(F.col("first_x") < F.col("first_y"), F.col("y")).otherwise(F.col("x")).alias("name")).distinct()
-    later = later.select("name.*", F.lit(True).alias("near"))
+    near = near_pairs(lines, distinct, max_edits, min_chars)
+    later = near.select(F.when(F.col("x.first") < F.col("y.first"), F.col("y")).otherwise(F.col("x")).alias("name"))
+    later = later.select("name.a", "name.b", F.lit(True).alias("near")).distinct()
     # Lines met more than once, or near an earlier one; all others stay without a look.
     suspects = distinct.select("a", "b", "first", "n").join(later, ["a", "b"], "left").filter("n > 1 OR near")
     suspects = stored(suspects, "repeated-lines")
