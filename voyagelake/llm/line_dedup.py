@@ -3,9 +3,10 @@
 Equal lines meet by their hash. How many edits still make a copy depends on the
 length: one in the shortest lines, one more each time the length doubles. Near
 lines are found by the pigeonhole rule: of ``edits + 1`` segments of a line, at
-least one stays whole in any line that near, and the edits before it bound how far
-it moves. All lines of a length band are cut on the same grid, so a line looks up
-its own substrings near those places whatever the other line's exact length.
+least one stays whole in any line that near, and the edits on either side of it
+bound how far it moves. All lines of a length band are cut on the same grid, from
+both ends, so a line looks up its own substrings near those places whatever the
+other line's exact length.
 Banded edit distance checks the pairs found.
 """
 
@@ -77,8 +78,9 @@ def counts_apart(left: Column, right: Column) -> Column:
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The lines that can count as copies: ``doc_id, text_hash, at, line`` and a 128-bit name in ``a, b``."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    # The hash of a text is taken before its lines are split, or it would be computed again for each line.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     long_enough = F.length(F.btrim("line", F.lit(BLANKS))) >= min_chars
     return rows.filter(long_enough).withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit("b"), "line")})
 
