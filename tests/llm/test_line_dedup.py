@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from voyagelake.llm import line_dedup
 from voyagelake.llm.line_dedup import counts_apart, drop_repeated_lines, letter_counts, repeated_lines
 
 
@@ -65,6 +66,15 @@ def test_letter_counts(spark):
     assert [r.n for r in apart.collect()] == [1, 1, 6]
 
 
+def test_lines_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
+    rng = random.Random(7)
+    lines = ["the same beginning of a line " + "".join(rng.choices("abcdefghilmnorstu ", k=30)) for _ in range(60)]
+    written, stored = {}, line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, name: written.setdefault(name, stored(df, name)))
+    assert repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")).count() == 0
+    assert written["line-candidates"].count() < 60  # of 1,770 pairs
+
+
 def test_odd_rows(spark, odd):
     left = drop_repeated_lines(odd, min_chars=5)
     assert left.columns == odd.columns
