@@ -2,7 +2,8 @@
 
 import json
 
-from voyagelake.sources import loads
+from tests.conftest import lines_df
+from voyagelake.sources import landing, loads
 from voyagelake.sources.landing import read_text_files
 
 
@@ -47,3 +48,16 @@ def test_stream_text_files_once(spark, tmp_path):
     assert sorted((r.source_file.rsplit("/", 1)[-1], r.line_no) for r in rows if r.raw_line) == [
         ("a.json", 1), ("b.json", 1), ("b.json", 2)
     ]
+
+
+def test_tasks_get_no_more_lines_as_a_table_grows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(landing, "LINES_PER_TASK", 10)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")  # many splits of one row group
+    spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+    lines_df(spark, [("a.json", n, "{}") for n in range(1000)]).coalesce(1).write.parquet(f"{tmp_path}/ais_lines.parquet")
+    try:
+        lines = landing.LandingArea(spark, str(tmp_path)).lines("ais")
+        assert lines.rdd.getNumPartitions() == 100 and lines.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
