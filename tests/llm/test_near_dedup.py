@@ -1,5 +1,6 @@
 import random
 
+from voyagelake.llm import near_dedup
 from voyagelake.llm.graph import components
 from voyagelake.llm.near_dedup import keep_one_of_each, near_duplicates
 
@@ -25,6 +26,26 @@ def expected(docs, percent):
     return {i: root(i) for i in parent}
 
 
+def passages(rng):
+    """Made-up documents: one passage that all share, and groups of copies with up to 12 changed words."""
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    passage = [word() for _ in range(60)]
+    for _ in range(8):
+        base = [word() for _ in range(rng.randint(3, 100))] + passage
+        for _ in range(8):
+            copy = list(base)
+            for _ in range(rng.randint(0, 12)):
+                copy[rng.randrange(len(copy))] = word()
+            yield " ".join(copy)
+
+
+def test_lists_compared_in_parts_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LIST_PART", 3)
+    docs = list(enumerate(passages(random.Random(4))))
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(table, 80).collect()} == expected(docs, 80)
+
+
 def test_equals_brute_force(spark):
     # Made-up documents: one passage that all share, and groups of copies with up to 12 changed words.
     rng = random.Random(3)
