@@ -61,3 +61,11 @@ def test_tasks_get_no_more_lines_as_a_table_grows(spark, monkeypatch, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_even_splits_with_too_many_lines_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_PER_TASK", 10)
+    rows = spark.range(0, 1600, 1, spark.sparkContext.defaultParallelism)
+    dealt = landing.spread(rows)
+    assert dealt.rdd.getNumPartitions() == 160
+    assert sorted(r.id for r in dealt.collect()) == list(range(1600))
