@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from voyagelake.llm import line_dedup
+from voyagelake.llm import frames, line_dedup
 from voyagelake.llm.line_dedup import counts_apart, drop_repeated_lines, letter_counts, repeated_lines
 
 
@@ -75,6 +75,29 @@ def test_lines_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
     assert written["line-candidates"].count() < 60  # of 1,770 pairs
 
 
+def test_many_documents_that_lose_lines(spark, monkeypatch):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefghi ", k=40)) for _ in range(60)]
+    docs = [(i, "\n".join(rng.sample(lines, 2)) if i % 2 else f"made up {rng.random()} and {rng.random()}") for i in range(60)] + [(None, None)]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    few = drop_repeated_lines(table).collect()
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    many = drop_repeated_lines(table)
+    key = lambda r: (r.doc_id or 0, r.text or "")
+    assert sorted(many.collect(), key=key) == sorted(few, key=key)
+    assert len(few) < len(docs)
+
+
+def test_rows_are_found_by_name_without_a_shuffle(spark):
+    table = spark.range(-50, 50).withColumn("name", F.xxhash64("id"))
+    names = table.filter("id % 7 = 0").select("name")
+    found, others = (frames.maybe_among(table, F.col("name"), names, found) for found in (True, False))
+    assert {r.id for r in found.collect()} == {i for i in range(-50, 50) if i % 7 == 0}
+    assert {r.id for r in others.collect()} == {i for i in range(-50, 50) if i % 7}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+
+
 def test_odd_rows(spark, odd):
     left = drop_repeated_lines(odd, min_chars=5)
     assert left.columns == odd.columns
